@@ -1,0 +1,52 @@
+"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+
+import pytest
+
+from faultscope.plans import loading, reports
+from faultscope.plans.reference_sql import reference_sql
+
+from compare import assert_same_rows, duck
+
+JOBS = {
+    "ingest_readings": loading.ingest_readings,
+    "complete_readings": loading.complete_readings,
+    "filter_devices": loading.filter_devices,
+    "readings_in_range": loading.readings_in_range,
+    "readings_lookback": loading.readings_lookback,
+    "load_profile": loading.load_profile,
+    "newest_readings": loading.newest_readings,
+    "active_devices": loading.active_devices,
+    "parse_device_list_txt": loading.parse_device_list_txt,
+    "parse_device_list_csv": loading.parse_device_list_csv,
+    "prediction_summary": reports.prediction_summary,
+    "risk_distribution": reports.risk_distribution,
+    "latest_prediction": reports.latest_prediction,
+    "roster_status": reports.roster_status,
+    "device_risk_tier": reports.device_risk_tier,
+    "fleet_status_counts": reports.fleet_status_counts,
+    "fleet_tier_counts": reports.fleet_tier_counts,
+    "alert_candidates": reports.alert_candidates,
+    "chronic_risk_devices": reports.chronic_risk_devices,
+    "device_ranking": reports.device_ranking,
+    "fleet_overview": reports.fleet_overview,
+    "daily_fault_rate": reports.daily_fault_rate,
+    "daily_risk_pivot": reports.daily_risk_pivot,
+    "top_device_daily_trend": reports.top_device_daily_trend,
+    "daily_fleet_risk_trend": reports.daily_fleet_risk_trend,
+    "top_fault_rate_devices": reports.top_fault_rate_devices,
+    "probability_timeline": reports.probability_timeline,
+    "combine_predictions": reports.combine_predictions,
+    "probability_histogram": reports.probability_histogram,
+    "probability_box_stats": reports.probability_box_stats,
+}
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) & set(SQL)))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, name, scale):
+    data_dir = f"{data_root}/{scale}" if scale != "odd" else data_root.rstrip("/") + "/odd"
+    got = JOBS[name](spark, data_dir)
+    expected = duck(data_dir, SQL[name])
+    assert_same_rows(got, expected, tol=1e-9)
