@@ -98,7 +98,7 @@ def with_device_sequence(
     # last non-null fill values and the row count of every segment.
     tails = win.filter(multi & ((F.col("__cnt") - F.col("__rn")) < F.lit(max(depth, 1))))
     summary_aggs = [
-        F.sort_array(F.collect_list(F.struct("__ord", tiebreak, *lag_cols))).alias("__tail"),
+        F.sort_array(F.collect_list(F.struct(*dict.fromkeys(["__ord", tiebreak, *lag_cols])))).alias("__tail"),
         F.max("__cnt").alias("__segn"),
     ]
     for c in fill_cols:

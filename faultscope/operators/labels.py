@@ -138,8 +138,12 @@ def _lt(c: Column, threshold) -> Column:
     return F.coalesce((c < F.lit(threshold)) & ~F.isnan(c), F.lit(False))
 
 
-def rule_columns(thresholds: dict) -> dict[str, Column]:
-    """The four rule flags (0/1) and ``is_fault`` as expressions, given threshold values."""
+def rule_columns(thresholds: dict, temp_change: str = "f_temp_change", amp_change: str = "f_amp_change") -> dict[str, Column]:
+    """The four rule flags (0/1) and ``is_fault`` as expressions, given threshold values.
+
+    ``temp_change``/``amp_change`` name the unfilled change columns (NULL on a
+    device's first reading, which never fires the change rule).
+    """
     t = thresholds
     by_error = F.coalesce(F.col("f_err_code").isNotNull() & (F.col("f_err_code") != "0"), F.lit(False))
     by_alarm = F.coalesce(F.col("f_alarm") == "1", F.lit(False))
@@ -147,7 +151,7 @@ def rule_columns(thresholds: dict) -> dict[str, Column]:
         _gt(F.col("f_temp"), t["temp_q98"]) | _lt(F.col("f_temp"), t["temp_q02"])
         | _gt(F.col("f_amp"), t["amp_q98"]) | _lt(F.col("f_rate"), t["rate_q02"])
     )
-    by_change = _gt(F.abs("f_temp_change"), t["temp_change_q95"]) | _gt(F.abs("f_amp_change"), t["amp_change_q95"])
+    by_change = _gt(F.abs(temp_change), t["temp_change_q95"]) | _gt(F.abs(amp_change), t["amp_change_q95"])
     return {
         "by_error": by_error.cast("int"),
         "by_alarm": by_alarm.cast("int"),
