@@ -2,7 +2,7 @@
 
 import pytest
 
-from faultscope.plans import loading, reports
+from faultscope.plans import loading, monitoring, reports, training
 from faultscope.plans.reference_sql import reference_sql
 
 from compare import assert_same_rows, duck
@@ -38,6 +38,19 @@ JOBS = {
     "combine_predictions": reports.combine_predictions,
     "probability_histogram": reports.probability_histogram,
     "probability_box_stats": reports.probability_box_stats,
+    "fault_labels": training.fault_labels,
+    "label_thresholds": training.label_thresholds,
+    "fault_source_counts": training.fault_source_counts,
+    "class_balance": training.class_balance,
+    "roc_auc": training.roc_auc,
+    "classification_report": training.classification_report,
+    "sensor_rolling_stats_full": training.sensor_rolling_stats_full,
+    "engineer_features": training.engineer_features,
+    "consolidate_monitor_log": monitoring.consolidate_monitor_log,
+    "suppress_alerts": monitoring.suppress_alerts,
+    "update_alert_state": monitoring.update_alert_state,
+    "append_alert_log": monitoring.append_alert_log,
+    "daily_alert_counts": monitoring.daily_alert_counts,
 }
 
 SQL = reference_sql()
