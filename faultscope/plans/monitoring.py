@@ -178,3 +178,19 @@ def append_alert_log(spark: SparkSession, data_dir: str, log_dir: str | None = N
 def daily_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the monitor history: rows, candidates, alerts emitted, devices alerted, failed, no-data."""
     return al.daily_alert_counts(consolidate_monitor_log(spark, data_dir), suppress_alerts(spark, data_dir))
+
+
+def stream_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the alert stream over the landed monitor-log files and return the alerts it emitted.
+
+    The source is every ``monitor_log*.parquet`` file of ``data_dir``, read as
+    a file stream; state and outputs live below ``out_dir`` (a new run folder
+    by default), so calling again with the same ``out_dir`` resumes.
+    """
+    from faultscope.streaming import alerts as stream
+
+    out_dir = out_dir or run_folder(spark, "alert-stream")
+    stream.run_alert_stream(spark, os.path.join(data_dir, "monitor_log*.parquet"), out_dir,
+                            max_files_per_trigger=max_files_per_trigger)
+    return stream.read_alerts(spark, out_dir)
