@@ -12,8 +12,10 @@ its start -- comes from a per-segment summary table, which holds at most
 each segment. The results are exact: identical to one window per device.
 
 Plan shape: one aggregation of per-device bounds (partial, map-side), one
-shuffle of the rows by (device, segment) with one sort, and small tables for
-the segment summaries.
+shuffle of the rows by (device, segment) with one sort for the window, a
+second (descending) sort over the rows of multi-segment devices only for
+their segment tails, and a join with the per-segment summary table, which is
+small (one row per segment) and broadcast when it measures small.
 """
 
 from __future__ import annotations
@@ -81,9 +83,8 @@ def with_device_sequence(
     rows = base.join(bounds, key).withColumn("__seg", seg)
 
     w = Window.partitionBy(key, "__seg").orderBy("__ord", tiebreak)
-    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     w_upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    exprs = [F.row_number().over(w).alias("__rn"), F.count(F.lit(1)).over(w_all).alias("__cnt")]
+    exprs = [F.row_number().over(w).alias("__rn")]
     for c in lag_cols:
         for k in range(1, depth + 1):
             exprs.append(F.lag(c, k).over(w).alias(lag_name(c, k)))
@@ -91,19 +92,25 @@ def with_device_sequence(
         exprs.append(F.last(c, ignorenulls=True).over(w_upto).alias(fill_name(c)))
     win = rows.select("*", *exprs)
 
-    multi = F.col("__nseg") > 1
-    helper_cols = ["__ord", "__o0", "__nseg", "__width", "__seg", "__rn", "__cnt"]
-
-    # Segment summaries of multi-segment keys: the last `depth` rows, the
-    # last non-null fill values and the row count of every segment.
-    tails = win.filter(multi & ((F.col("__cnt") - F.col("__rn")) < F.lit(max(depth, 1))))
-    summary_aggs = [
-        F.sort_array(F.collect_list(F.struct(*dict.fromkeys(["__ord", tiebreak, *lag_cols])))).alias("__tail"),
+    # Segment summaries, for multi-segment keys only: the last `depth` rows,
+    # the row count and the last non-null fill values of every segment. One
+    # descending window over those keys' rows; at most `depth` rows per
+    # segment survive into the aggregation.
+    multi_rows = rows.filter(F.col("__nseg") > 1)
+    w_desc = Window.partitionBy(key, "__seg").orderBy(F.col("__ord").desc(), F.col(tiebreak).desc())
+    w_desc_all = w_desc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tail_struct = F.struct(*dict.fromkeys(["__ord", tiebreak, *lag_cols]))
+    tw = multi_rows.select(
+        key, "__seg", tail_struct.alias("__row"),
+        F.row_number().over(w_desc).alias("__rd"),
+        F.count(F.lit(1)).over(w_desc_all).alias("__cnt"),
+        *[F.first(c, ignorenulls=True).over(w_desc_all).alias(f"{c}__seglast") for c in fill_cols],
+    ).filter(F.col("__rd") <= F.lit(max(depth, 1)))
+    seg_tbl = tw.groupBy(key, "__seg").agg(
+        F.sort_array(F.collect_list("__row")).alias("__tail"),
         F.max("__cnt").alias("__segn"),
-    ]
-    for c in fill_cols:
-        summary_aggs.append(F.max_by(fill_name(c), "__rn").alias(f"{c}__seglast"))
-    seg_tbl = tails.groupBy(key, "__seg").agg(*summary_aggs)
+        *[F.first(f"{c}__seglast", ignorenulls=True).alias(f"{c}__seglast") for c in fill_cols],
+    )
     wd = Window.partitionBy(key).orderBy("__seg")
     halo_all = F.flatten(F.collect_list("__tail").over(wd.rowsBetween(-max(depth, 1), -1)))
     halo_cols = [
@@ -123,35 +130,21 @@ def with_device_sequence(
         F.slice("__halo_all", F.greatest(F.size("__halo_all") - F.lit(depth - 1), F.lit(1)), depth),
     ).drop("__halo_all")
 
-    # Rows that may depend on an earlier segment: the first `depth` rows of a
-    # segment, rows whose fill found nothing inside the segment, and (for the
-    # sequence number) every row of a multi-segment key.
-    needs_fill = F.lit(False)
-    for c in fill_cols:
-        needs_fill = needs_fill | F.col(fill_name(c)).isNull()
-    needs = (F.col("__rn") <= F.lit(depth if lag_cols else 0)) | needs_fill
-    if seq_col:
-        needs = F.lit(True)
-    needs = multi & needs
-
-    body = win.filter(~needs)
-    head = win.filter(needs).join(halo, [key, "__seg"], "left")
-    fixed = []
+    # Repair the segment edges. The halo table has one row per segment of a
+    # multi-segment key; the optimizer broadcasts it when it is small, and
+    # otherwise the join reuses the window's (key, segment) partitioning.
+    joined = win.join(halo, [key, "__seg"], "left")
+    fixed = {}
     for c in lag_cols:
         for k in range(1, depth + 1):
             idx = F.size("__halo") - (F.lit(k) - F.col("__rn"))
-            from_halo = F.when(idx >= 1, F.element_at("__halo", idx.cast("int")).getField(c))
-            fixed.append(
-                F.when(F.col("__rn") > k, F.col(lag_name(c, k))).otherwise(from_halo).alias(lag_name(c, k))
-            )
+            from_halo = F.when(F.col("__halo").isNotNull() & (idx >= 1),
+                               F.element_at("__halo", idx.cast("int")).getField(c))
+            fixed[lag_name(c, k)] = F.when(F.col("__rn") > k, F.col(lag_name(c, k))).otherwise(from_halo)
     for c in fill_cols:
-        fixed.append(F.coalesce(F.col(fill_name(c)), F.col(f"{c}__prev")).alias(fill_name(c)))
-    replaced = {lag_name(c, k) for c in lag_cols for k in range(1, depth + 1)} | {fill_name(c) for c in fill_cols}
-    keep = [F.col(c) for c in win.columns if c not in replaced]
-    head_cols = keep + fixed
-    body_cols = [F.col(c) for c in win.columns]
+        fixed[fill_name(c)] = F.coalesce(F.col(fill_name(c)), F.col(f"{c}__prev"))
+    out_cols = [fixed[c].alias(c) if c in fixed else F.col(c) for c in win.columns]
     if seq_col:
-        head_cols.append((F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__rn")).cast("long").alias(seq_col))
-        body_cols.append(F.col("__rn").cast("long").alias(seq_col))
-    out = body.select(*body_cols).unionByName(head.select(*head_cols))
-    return out.drop(*helper_cols)
+        out_cols.append((F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__rn")).cast("long").alias(seq_col))
+    helper_cols = ["__ord", "__o0", "__nseg", "__width", "__seg", "__rn"]
+    return joined.select(*out_cols).drop(*helper_cols)
