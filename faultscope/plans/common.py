@@ -40,6 +40,10 @@ def valid_slice(
     The time filter runs before deduplication: copies of a reading share its
     time, so this is equivalent, and it lets the filter reach the parquet scan
     and keeps the deduplication shuffle to the window's rows and columns.
+    Copies are identical rows, so deduplication is a ``distinct`` of the
+    selected columns: a hash aggregation with a map-side pass, and one whose
+    plan other branches of the same job can reuse (its columns cannot be
+    pruned away per branch).
     """
     raw = read_readings(spark, data_dir)
     if days is not None:
@@ -48,7 +52,7 @@ def valid_slice(
         raw = filter_time_range(raw, start, end)
     elif until is not None:
         raw = raw.filter(F.col("f_time") <= ts_literal(until))
-    return raw.filter(is_valid()).select(*dict.fromkeys(columns)).dropDuplicates(["reading_id"])
+    return raw.filter(is_valid()).select(*dict.fromkeys(columns)).distinct()
 
 
 def scored_slice(

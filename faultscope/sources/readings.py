@@ -53,11 +53,11 @@ def complete_readings(raw: DataFrame) -> DataFrame:
 def valid_readings(raw: DataFrame) -> DataFrame:
     """Valid readings, one row per ``reading_id``.
 
-    Copies are identical, so deduplication keeps any one. Callers should
-    select the columns they need after this call: the optimizer prunes the
-    deduplication's carried columns, so only those cross the shuffle.
+    Copies are identical rows, so deduplication is a ``distinct``: a hash
+    aggregation with a map-side pass. Select the needed columns before
+    calling this when only some are needed.
     """
-    return raw.filter(is_valid()).dropDuplicates(["reading_id"])
+    return raw.filter(is_valid()).distinct()
 
 
 def has_infinite_sensor() -> Column:
