@@ -101,6 +101,7 @@ def engineer_features(
     exclude_infinite: bool = True,
     keep: list[str] = (),
     rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
+    key: str = "f_device",
 ) -> DataFrame:
     """The feature table of a slice of valid readings, one row per reading.
 
@@ -110,18 +111,21 @@ def engineer_features(
     ``exclude_infinite`` is set. Returns reading_id, f_device, f_time, the
     carried columns, the 29 features, and ``x_change_raw`` (the unfilled change,
     NULL on a device's first row) for each sensor.
+
+    ``key`` names the series a reading belongs to; the default is the device,
+    and the monitor uses (tick, device) so features restart in every window.
     """
     keep = list(keep)
-    base_cols = ["reading_id", "f_device", "f_time", "f_run_signal", *SENSORS, *keep]
+    base_cols = ["reading_id", "f_device", "f_time", "f_run_signal", *SENSORS, *keep, key]
     rows = slice_df.select(*dict.fromkeys(base_cols))
-    profile = device_profile(rows)
+    profile = device_profile(rows, key)
     if exclude_infinite:
         profile = profile.filter(F.col("__has_inf") == 0)
-    rows = rows.join(profile, "f_device")
+    rows = rows.join(profile, key)
 
     seq = with_device_sequence(
         rows,
-        key="f_device",
+        key=key,
         order="f_time",
         tiebreak="reading_id",
         lag_cols=SENSORS,
@@ -155,7 +159,8 @@ def engineer_features(
         filled[f"{s}_change"] = F.coalesce(F.col(f"{s}_change_raw"), F.lit(0.0))
     for c in ("temp_amp_ratio", "efficiency"):
         filled[c] = F.coalesce(F.col(c), F.lit(0.0))
-    out_cols = ["reading_id", "f_device", "f_time", *[k for k in keep if k not in ("f_run_signal", *SENSORS)]]
+    carried = [k for k in dict.fromkeys([*keep, key]) if k not in ("reading_id", "f_device", "f_time", "f_run_signal", *SENSORS)]
+    out_cols = ["reading_id", "f_device", "f_time", *carried]
     feats = [filled[c].alias(c) if c in filled else F.col(c) for c in FEATURE_COLUMNS]
     raw_changes = [F.col(f"{s}_change_raw") for s in SENSORS]
     return seq.select(*out_cols, *feats, *raw_changes)

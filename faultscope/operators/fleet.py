@@ -22,17 +22,18 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def device_summary(scored: DataFrame, key: str = "f_device") -> DataFrame:
+def device_summary(scored: DataFrame, key: str = "f_device", by: list[str] = ()) -> DataFrame:
     """Per device: readings, predicted faults, mean and peak probability, high and extreme counts, status.
 
     ``high_risk_count`` counts the high band only (0.6, 0.8]; extreme is
     separate. A device with a non-finite sensor in its slice cannot be
     scored: it is ``failed`` and keeps only its reading count. If the scored
-    rows carry no sensors, every device is ``ok``.
+    rows carry no sensors, every device is ``ok``. ``by`` adds grouping
+    columns in front (for example the monitor tick).
     """
     has_sensors = all(c in scored.columns for c in ("f_amp", "f_vol", "f_temp", "f_rate"))
     bad = has_infinite_sensor() if has_sensors else F.lit(False)
-    agg = scored.groupBy(F.col(key).alias("device_id")).agg(
+    agg = scored.groupBy(*by, F.col(key).alias("device_id")).agg(
         F.count(F.lit(1)).cast("long").alias("n"),
         F.sum("is_fault_predicted").cast("long").alias("faults"),
         F.avg("fault_probability").alias("avg_p"),
@@ -43,6 +44,7 @@ def device_summary(scored: DataFrame, key: str = "f_device") -> DataFrame:
     )
     ok = F.col("bad") == 0
     return agg.select(
+        *by,
         "device_id",
         F.col("n").alias("total_records"),
         F.when(ok, F.col("faults")).otherwise(F.lit(0)).cast("long").alias("fault_predictions"),

@@ -22,6 +22,7 @@ from faultscope.plans.common import AS_OF, all_rosters, valid_slice
 from faultscope.plans.training import SLICE_COLUMNS, trained_model
 from faultscope.schema import SENSORS
 from faultscope.session import run_folder
+from faultscope.sources import sinks
 from faultscope.sources.readings import has_infinite_sensor
 from faultscope.sources.tables import read_alert_state, read_monitor_log
 
@@ -132,15 +133,11 @@ def monitor_pass(
     )
     summary = window_summary(slice_df, _model(spark, data_dir, as_of)).withColumn("tick_time", ts_literal(tick))
     summary = summary.checkpoint()
-    (
-        summary.withColumn("tick", F.date_format("tick_time", "yyyyMMddHHmmss"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("tick").parquet(os.path.join(out_dir, "monitor_log"))
-    )
+    sinks.write_monitor_log(summary, os.path.join(out_dir, "monitor_log"))
     candidates = fleet.alert_candidates(summary, threshold).withColumn("tick_time", ts_literal(tick))
     saved_state = read_alert_state(spark, data_dir) if state is None else state
     emitted = al.emit_against_state(candidates, saved_state, cooldown_seconds, escalation).checkpoint()
-    al.alert_log_lines(emitted).select("line").write.mode("append").text(os.path.join(out_dir, "alert_log"))
+    sinks.append_lines(al.alert_log_lines(emitted), os.path.join(out_dir, "alert_log"))
     new_state = al.update_alert_state(saved_state, emitted)
     new_state.write.mode("overwrite").parquet(os.path.join(out_dir, "alert_state"))
     return emitted
@@ -171,7 +168,7 @@ def append_alert_log(spark: SparkSession, data_dir: str, log_dir: str | None = N
     """Alert-log lines of the replayed alerts, appended as text to the alert-log folder."""
     lines = al.alert_log_lines(suppress_alerts(spark, data_dir)).checkpoint()
     log_dir = log_dir or run_folder(spark, "alert-log")
-    lines.select("line").write.mode("append").text(log_dir)
+    sinks.append_lines(lines, log_dir)
     return lines
 
 
@@ -194,3 +191,54 @@ def stream_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     stream.run_alert_stream(spark, os.path.join(data_dir, "monitor_log*.parquet"), out_dir,
                             max_files_per_trigger=max_files_per_trigger)
     return stream.read_alerts(spark, out_dir)
+
+
+def monitor_windows(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=AS_OF,
+    lookback_hours: float = 24.0,
+    interval_hours: float = 24.0,
+) -> DataFrame:
+    """Device summaries of every monitor tick over the whole history, in one batch job.
+
+    Ticks lie on a grid of ``interval_hours``; tick T covers ``[T - lookback, T)``.
+    With lookback equal to the interval the windows tumble; a longer lookback
+    makes them slide, and each reading then belongs to several windows.
+    Features restart in every window (they are keyed by tick and device),
+    as a monitoring pass computes them on its own window. Scored with the
+    trained fault model; devices with a non-finite sensor in a window are
+    ``failed`` for that tick.
+    """
+    step_us = int(round(interval_hours * 3_600_000_000))
+    span_us = int(round(lookback_hours * 3_600_000_000))
+    if span_us < step_us:
+        raise ValueError("the lookback must be at least the interval")
+    rows = valid_slice(spark, data_dir, SLICE_COLUMNS, until=as_of).filter(
+        F.col("f_time") >= F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    )
+    t_us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("f_time"))
+    first_tick = (F.floor(t_us / F.lit(step_us)) + 1) * F.lit(step_us)
+    last_tick = F.floor((t_us + F.lit(span_us)) / F.lit(step_us)) * F.lit(step_us)
+    last_tick = F.when(last_tick == t_us + F.lit(span_us), last_tick - F.lit(step_us)).otherwise(last_tick)
+    ticks = F.sequence(first_tick.cast("long"), F.greatest(first_tick, last_tick).cast("long"), F.lit(step_us).cast("long"))
+    windows = rows.withColumn("__tick_us", F.explode(ticks)).withColumn(
+        "tick_time", F.timestamp_add("MICROSECOND", F.col("__tick_us"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    ).drop("__tick_us").withColumn("__wkey", F.struct("tick_time", "f_device"))
+    fm = _model(spark, data_dir, as_of)
+    feats = feat.engineer_features(windows, key="__wkey")
+    vec = feats.select("reading_id", "f_device", "f_time", "__wkey", feat.feature_vector(feats))
+    scored = model.score(vec, fm).withColumn("tick_time", F.col("__wkey.tick_time"))
+    ok = fleet.device_summary(scored, by=["tick_time"])
+    failed = (
+        windows.groupBy("tick_time", F.col("f_device").alias("device_id"))
+        .agg(F.count(F.lit(1)).cast("long").alias("total_records"), F.max(has_infinite_sensor().cast("int")).alias("bad"))
+        .filter(F.col("bad") == 1)
+        .select(
+            "tick_time", "device_id", "total_records", F.lit(0).cast("long").alias("fault_predictions"),
+            F.lit(0.0).alias("avg_fault_probability"), F.lit(0.0).alias("max_fault_probability"),
+            F.lit(0).cast("long").alias("high_risk_count"), F.lit(0).cast("long").alias("extreme_risk_count"),
+            F.lit("failed").alias("status"),
+        )
+    )
+    return ok.unionByName(failed)

@@ -44,3 +44,26 @@ def read_alert_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_monitor_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "monitor_log")
+
+
+def read_readings_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict,
+    partition_column: str = "reading_id",
+    lower_bound: int = 0,
+    upper_bound: int = 1 << 40,
+    num_partitions: int = 64,
+) -> DataFrame:
+    """Read readings from a database table in parallel, through the declared schema.
+
+    The table is split into ``num_partitions`` ranges of ``partition_column``
+    read by separate tasks; filters and column selections applied to the
+    result are pushed into each range's SQL by the JDBC source.
+    """
+    df = spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+        numPartitions=num_partitions, properties=properties,
+    )
+    return conform(df, "readings")
