@@ -119,3 +119,32 @@ def load_profile(readings: DataFrame) -> DataFrame:
         F.max("f_time").alias("last_time"),
         F.countDistinct("f_device").cast("long").alias("device_count"),
     )
+
+
+_EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def assign_ticks(rows: DataFrame, lookback_hours: float, interval_hours: float, time_col: str = "f_time") -> DataFrame:
+    """Add ``tick_time``: each monitor tick whose window ``[T - lookback, T)`` holds the reading.
+
+    Ticks lie on a grid of ``interval_hours`` from the epoch. With lookback
+    equal to the interval every reading gets one tick (tumbling windows); a
+    longer lookback gives it several (sliding windows). Readings before the
+    epoch (broken clocks) get no tick.
+    """
+    step_us = int(round(interval_hours * 3_600_000_000))
+    span_us = int(round(lookback_hours * 3_600_000_000))
+    if span_us < step_us:
+        raise ValueError("the lookback must be at least the interval")
+    epoch = F.lit(_EPOCH_TEXT).cast("timestamp_ntz")
+    t_us = F.timestamp_diff("MICROSECOND", epoch, F.col(time_col))
+    first_tick = (F.floor(t_us / F.lit(step_us)) + 1) * F.lit(step_us)
+    # The last tick T on the grid with T - span <= t, i.e. T <= t + span.
+    last_tick = F.floor((t_us + F.lit(span_us)) / F.lit(step_us)) * F.lit(step_us)
+    ticks = F.sequence(first_tick.cast("long"), last_tick.cast("long"), F.lit(step_us).cast("long"))
+    return (
+        rows.filter(F.col(time_col) >= epoch)
+        .withColumn("__tick_us", F.explode(ticks))
+        .withColumn("tick_time", F.timestamp_add("MICROSECOND", F.col("__tick_us"), epoch))
+        .drop("__tick_us")
+    )

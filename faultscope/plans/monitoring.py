@@ -17,7 +17,7 @@ from faultscope.functions.records import prediction_label, prediction_record
 from faultscope.functions.scoring import as_datetime, ts_literal
 from faultscope.operators import alerts as al
 from faultscope.operators import features as feat
-from faultscope.operators import fleet, model
+from faultscope.operators import fleet, model, selection
 from faultscope.plans.common import AS_OF, all_rosters, valid_slice
 from faultscope.plans.training import SLICE_COLUMNS, trained_model
 from faultscope.schema import SENSORS
@@ -193,39 +193,14 @@ def stream_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return stream.read_alerts(spark, out_dir)
 
 
-def monitor_windows(
-    spark: SparkSession,
-    data_dir: str,
-    as_of=AS_OF,
-    lookback_hours: float = 24.0,
-    interval_hours: float = 24.0,
-) -> DataFrame:
-    """Device summaries of every monitor tick over the whole history, in one batch job.
+def tick_summaries(windows: DataFrame, fm: model.FaultModel) -> DataFrame:
+    """Device summaries per (tick, device) of readings already assigned to ticks.
 
-    Ticks lie on a grid of ``interval_hours``; tick T covers ``[T - lookback, T)``.
-    With lookback equal to the interval the windows tumble; a longer lookback
-    makes them slide, and each reading then belongs to several windows.
-    Features restart in every window (they are keyed by tick and device),
-    as a monitoring pass computes them on its own window. Scored with the
-    trained fault model; devices with a non-finite sensor in a window are
-    ``failed`` for that tick.
+    Features restart in every window (they are keyed by tick and device), as
+    a monitoring pass computes them on its own window. Devices with a
+    non-finite sensor in a window are ``failed`` for that tick.
     """
-    step_us = int(round(interval_hours * 3_600_000_000))
-    span_us = int(round(lookback_hours * 3_600_000_000))
-    if span_us < step_us:
-        raise ValueError("the lookback must be at least the interval")
-    rows = valid_slice(spark, data_dir, SLICE_COLUMNS, until=as_of).filter(
-        F.col("f_time") >= F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    )
-    t_us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("f_time"))
-    first_tick = (F.floor(t_us / F.lit(step_us)) + 1) * F.lit(step_us)
-    last_tick = F.floor((t_us + F.lit(span_us)) / F.lit(step_us)) * F.lit(step_us)
-    last_tick = F.when(last_tick == t_us + F.lit(span_us), last_tick - F.lit(step_us)).otherwise(last_tick)
-    ticks = F.sequence(first_tick.cast("long"), F.greatest(first_tick, last_tick).cast("long"), F.lit(step_us).cast("long"))
-    windows = rows.withColumn("__tick_us", F.explode(ticks)).withColumn(
-        "tick_time", F.timestamp_add("MICROSECOND", F.col("__tick_us"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    ).drop("__tick_us").withColumn("__wkey", F.struct("tick_time", "f_device"))
-    fm = _model(spark, data_dir, as_of)
+    windows = windows.withColumn("__wkey", F.struct("tick_time", "f_device"))
     feats = feat.engineer_features(windows, key="__wkey")
     vec = feats.select("reading_id", "f_device", "f_time", "__wkey", feat.feature_vector(feats))
     scored = model.score(vec, fm).withColumn("tick_time", F.col("__wkey.tick_time"))
@@ -242,3 +217,41 @@ def monitor_windows(
         )
     )
     return ok.unionByName(failed)
+
+
+def monitor_windows(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=AS_OF,
+    lookback_hours: float = 24.0,
+    interval_hours: float = 24.0,
+) -> DataFrame:
+    """Device summaries of every monitor tick over the whole history, in one batch job.
+
+    Ticks lie on a grid of ``interval_hours``; tick T covers ``[T - lookback, T)``.
+    With lookback equal to the interval the windows tumble; a longer lookback
+    makes them slide, and each reading then belongs to several windows.
+    Scored with the trained fault model.
+    """
+    rows = valid_slice(spark, data_dir, SLICE_COLUMNS, until=as_of)
+    windows = selection.assign_ticks(rows, lookback_hours, interval_hours)
+    return tick_summaries(windows, _model(spark, data_dir, as_of))
+
+
+def stream_monitor(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str | None = None,
+                   lookback_hours: float = 24.0, interval_hours: float = 24.0, lateness_hours: float = 24.0,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the monitor stream over the landed reading files and return the tick summaries it wrote.
+
+    The source is every ``readings*.parquet`` file of ``data_dir`` read as a
+    file stream; the fault model is the trained one, saved to a folder the
+    stream reloads on every run. Ticks are summarised once event time has
+    passed them by ``lateness_hours``.
+    """
+    from faultscope.streaming import monitor as stream
+
+    out_dir = out_dir or run_folder(spark, "monitor-stream")
+    model_dir = trained_model(spark, data_dir, as_of)["model_dir"]
+    stream.run_monitor_stream(spark, os.path.join(data_dir, "readings*.parquet"), out_dir, model_dir,
+                              lookback_hours, interval_hours, lateness_hours, max_files_per_trigger)
+    return stream.read_monitor_log(spark, out_dir)
