@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from faultscope.functions.scoring import as_datetime, lookback_start, ts_literal
 
@@ -66,16 +65,25 @@ def with_position(df: DataFrame, order: list[Column], limit: int | None, name: s
 
     A bounded top-N runs as a per-partition top-N merged on one task, so only
     ``limit`` rows ever meet. Without a limit the rows are range-partitioned
-    by the sort key and numbered with per-partition offsets, so no single
-    task sees all rows.
+    by the sort key, each range counts its rows, a table with one row per
+    range turns the counts into offsets, and a row number within the range
+    completes the position -- no task ever holds more than one range. Equal
+    sort keys fall into the same range, so ties are numbered consistently.
     """
     if limit:
         top = df.orderBy(*order).limit(int(limit))
         return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    ordered = df.orderBy(*order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: tuple(pair[0]) + (pair[1] + 1,))
-    return df.sparkSession.createDataFrame(indexed, schema)
+    ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
+    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select(
+        "__pid",
+        F.coalesce(
+            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__off"),
+    )
+    local = ranged.withColumn("__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
+    out = local.join(F.broadcast(offsets), "__pid")
+    return out.withColumn(name, (F.col("__off") + F.col("__rn")).cast("long")).drop("__pid", "__rn", "__off")
 
 
 def newest_readings(readings: DataFrame, n: int | None, as_of=None) -> DataFrame:
