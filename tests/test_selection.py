@@ -38,5 +38,5 @@ def test_time_filters(spark):
     assert sorted(r[0] for r in back.collect()) == [2, 3]
     roster = spark.createDataFrame([("A",), ("A",)], "device_id string")
     devs = spark.createDataFrame([(1, "A"), (2, "a"), (3, "A ")], "reading_id long, f_device string")
-    assert [r[0] for r in selection.filter_devices(devs, roster).collect()] == [1]
+    assert [r["reading_id"] for r in selection.filter_devices(devs, roster).collect()] == [1]
     assert selection.filter_devices(devs, roster.filter("false")).count() == 3
