@@ -21,7 +21,7 @@ from faultscope.operators import fleet, model, selection
 from faultscope.plans.common import AS_OF, all_rosters, valid_slice
 from faultscope.plans.training import SLICE_COLUMNS, trained_model
 from faultscope.schema import SENSORS
-from faultscope.session import run_folder
+from faultscope.session import cut_lineage, run_folder
 from faultscope.sources import sinks
 from faultscope.sources.readings import has_infinite_sensor
 from faultscope.sources.tables import read_alert_state, read_monitor_log
@@ -132,11 +132,11 @@ def monitor_pass(
         F.col("f_time") < ts_literal(tick)
     )
     summary = window_summary(slice_df, _model(spark, data_dir, as_of)).withColumn("tick_time", ts_literal(tick))
-    summary = summary.checkpoint()
+    summary = cut_lineage(summary)
     sinks.write_monitor_log(summary, os.path.join(out_dir, "monitor_log"))
     candidates = fleet.alert_candidates(summary, threshold).withColumn("tick_time", ts_literal(tick))
     saved_state = read_alert_state(spark, data_dir) if state is None else state
-    emitted = al.emit_against_state(candidates, saved_state, cooldown_seconds, escalation).checkpoint()
+    emitted = cut_lineage(al.emit_against_state(candidates, saved_state, cooldown_seconds, escalation))
     sinks.append_lines(al.alert_log_lines(emitted), os.path.join(out_dir, "alert_log"))
     new_state = al.update_alert_state(saved_state, emitted)
     new_state.write.mode("overwrite").parquet(os.path.join(out_dir, "alert_state"))
@@ -166,7 +166,7 @@ def update_alert_state(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def append_alert_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Alert-log lines of the replayed alerts, appended as text to the alert-log folder."""
-    lines = al.alert_log_lines(suppress_alerts(spark, data_dir)).checkpoint()
+    lines = cut_lineage(al.alert_log_lines(suppress_alerts(spark, data_dir)))
     log_dir = log_dir or run_folder(spark, "alert-log")
     sinks.append_lines(lines, log_dir)
     return lines

@@ -19,6 +19,8 @@ e AS (SELECT CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS low,
              CASE WHEN lo = hi THEN 1.0 / 50 ELSE (hi - lo) / 50 END AS w FROM r WHERE lo IS NOT NULL),
 b AS (SELECT CAST(g.generate_series AS INTEGER) AS bin, low + g.generate_series * w AS bin_low, low + (g.generate_series + 1) * w AS bin_high
       FROM e, generate_series(0, 49) g),
-c AS (SELECT least(49, greatest(0, CAST(floor((p - low) / w) AS INTEGER))) AS bin FROM sc, e)
+g AS (SELECT p, low, w, CAST(floor((p - low) / w) AS INTEGER) AS guess FROM sc, e),
+c AS (SELECT least(49, greatest(0, CASE WHEN p < low + guess * w THEN guess - 1
+                                        WHEN p >= low + (guess + 1) * w THEN guess + 1 ELSE guess END)) AS bin FROM g)
 SELECT b.bin, b.bin_low, b.bin_high, count(c.bin) AS row_count FROM b LEFT JOIN c USING (bin)
 GROUP BY b.bin, b.bin_low, b.bin_high

@@ -19,7 +19,7 @@ from faultscope.operators import labels as lab
 from faultscope.operators import metrics, model, sampling, smote
 from faultscope.plans.common import AS_OF, valid_slice
 from faultscope.schema import SENSORS
-from faultscope.session import run_folder
+from faultscope.session import cut_lineage, run_folder
 
 TRAIN_DAYS = 7.0
 SLICE_COLUMNS = ["reading_id", "f_device", "f_time", "f_err_code", "f_run_signal", "f_alarm", *SENSORS]
@@ -109,7 +109,7 @@ def smote_oversample(spark: SparkSession, data_dir: str, as_of=AS_OF, seed: int
     The labelled features are checkpointed first: oversampling reads them
     several times (class counts, candidates, parents).
     """
-    rows = labelled_features_frame(spark, data_dir, as_of).select("reading_id", "features", "is_fault").checkpoint()
+    rows = cut_lineage(labelled_features_frame(spark, data_dir, as_of).select("reading_id", "features", "is_fault"))
     return smote.oversample(rows, seed=seed)
 
 
@@ -171,7 +171,7 @@ def cross_validate(labelled: DataFrame, k: int = 5, seed: int = 42, params: dict
     many small jobs of each boosted-tree fit.
     """
     spark = labelled.sparkSession
-    folded = sampling.stratified_folds(labelled, "is_fault", k, seed).checkpoint()
+    folded = cut_lineage(sampling.stratified_folds(labelled, "is_fault", k, seed))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         rows = list(pool.map(lambda f: _fold_result(folded, f, params), range(1, k + 1)))
     return spark.createDataFrame(sorted(rows), "fold int, n_rows bigint, positives bigint, auc double")
@@ -210,9 +210,9 @@ def train_model(
     metrics as JSON.
     """
     labelled = labelled_features_frame(spark, data_dir, as_of, days).select("reading_id", "features", "is_fault")
-    labelled = labelled.checkpoint()
+    labelled = cut_lineage(labelled)
     balance = check_trainable(labelled)
-    split = sampling.stratified_split(labelled, "is_fault", 0.2, seed).checkpoint()
+    split = cut_lineage(sampling.stratified_split(labelled, "is_fault", 0.2, seed))
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
     if oversample and min(balance.values()) >= lab.MIN_FAULTS:
@@ -227,7 +227,7 @@ def train_model(
     fitted.save(model_dir)
     summary = {"class_balance": balance, "holdout": holdout}
     if cv is not None:
-        cv = cv.checkpoint()
+        cv = cut_lineage(cv)
         summary["cross_validation"] = [r.asDict() for r in cv.collect()]
         summary["cross_validation_summary"] = cross_validation_summary(cv).first().asDict()
     spark.createDataFrame([(json.dumps(summary, default=str),)], "metrics string").coalesce(1).write.text(

@@ -71,3 +71,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     base = ensure_checkpoint_dir(spark)
     base = base[len("file:"):] if base.startswith("file:") else base
     return os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Reliable checkpoint of ``df`` into the shared checkpoint folder (eager).
+
+    Used where a result feeds several jobs or an iterative algorithm, so a
+    lost executor recomputes from the checkpoint, not from the raw tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

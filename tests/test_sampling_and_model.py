@@ -1,6 +1,5 @@
 """Stratified split and folds, SMOTE, and the classifier round trip."""
 
-import math
 import os
 import random
 import tempfile
@@ -23,8 +22,8 @@ def test_split_counts_and_determinism(spark, n1, n0):
     test = a.filter("split = 'test'")
     per = {r["is_fault"]: r["count"] for r in test.groupBy("is_fault").count().collect()}
     for c, n in ((1, n1), (0, n0)):
-        assert per.get(c, 0) in (math.floor(0.2 * n), math.ceil(0.2 * n - 1e-9))
-    assert test.count() == math.ceil((n1 + n0) / 5)
+        assert per.get(c, 0) in (n // 5, -(-n // 5))
+    assert test.count() == -(-(n1 + n0) // 5)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
