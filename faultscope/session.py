@@ -9,13 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp_ntz arithmetic,
-# adaptive execution (runtime broadcast decisions, partition coalescing and
-# skew-join splitting), and Arrow for the few pandas-backed operators.
+# adaptive execution (runtime broadcast decisions, partition coalescing to
+# about 128 MB per shuffle partition, and skew-join splitting), 256 MB scan
+# splits, and Arrow for the few pandas-backed operators. On a cluster, start
+# ``spark.sql.shuffle.partitions`` high (a few per core) and let adaptive
+# execution coalesce it.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
