@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from faultscope.functions.records import alert_line
+from faultscope.operators.alerts import should_emit
 from faultscope.schema import MONITOR_LOG_SCHEMA
 
 STREAM_ALERT_SCHEMA = T.StructType(
@@ -52,7 +53,7 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _fold(cooldown_us: int, escalation: float):
+def _fold(cooldown_us: int, escalation: float, always_alert: float | None = None):
     def fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             last_taken, last_emit, last_p = state.get
@@ -67,7 +68,8 @@ def _fold(cooldown_us: int, escalation: float):
             if last_taken >= 0 and ticks[i] <= last_taken:
                 continue
             last_taken = int(ticks[i])
-            if last_emit < 0 or ticks[i] - last_emit > cooldown_us or probs[i] > escalation * last_p:
+            prev_t = None if last_emit < 0 else last_emit
+            if should_emit(int(ticks[i]), float(probs[i]), prev_t, last_p, cooldown_us, escalation, always_alert):
                 keep[i] = True
                 last_emit, last_p = int(ticks[i]), float(probs[i])
         state.update((last_taken, last_emit, last_p))
@@ -87,13 +89,13 @@ def _fold(cooldown_us: int, escalation: float):
 
 
 def alert_stream(log_stream: DataFrame, threshold: float = 0.8, cooldown_seconds: int = 3600,
-                 escalation: float = 1.2) -> DataFrame:
-    """Streaming DataFrame of emitted alerts from a streaming monitor log."""
+                 escalation: float = 1.2, always_alert: float | None = None) -> DataFrame:
+    """Streaming DataFrame of emitted alerts from a streaming monitor log (rule as in batch replay)."""
     candidates = log_stream.filter(
         (F.col("status") == "ok") & (F.col("max_fault_probability") >= F.lit(threshold))
     )
     return candidates.groupBy("device_id").applyInPandasWithState(
-        _fold(cooldown_seconds * 1_000_000, escalation),
+        _fold(cooldown_seconds * 1_000_000, escalation, always_alert),
         STREAM_ALERT_SCHEMA,
         STATE_SCHEMA,
         "append",

@@ -114,3 +114,10 @@ def test_alert_line_format(spark):
 @pytest.mark.parametrize("n", [0])
 def test_empty_candidates(spark, n):
     assert al.suppress_alerts(_candidates(spark, [])).count() == n
+
+
+def test_always_alert_probability(spark):
+    rows = [("A", 0, 0.80), ("A", 600, 0.90), ("A", 1200, 0.95)]
+    got = sorted(int((r["tick_time"] - T0).total_seconds())
+                 for r in al.suppress_alerts(_candidates(spark, rows), always_alert=0.9).collect())
+    assert got == [0, 600, 1200]
