@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from faultscope.operators import distributions, fleet, history
 from faultscope.plans.common import AS_OF, CORE_COLUMNS, all_rosters, scored_slice, txt_roster, valid_slice
 from faultscope.functions.scoring import temperature_score, with_score
+from faultscope.session import run_folder
 from faultscope.sources.readings import has_infinite_sensor
+from faultscope.sources.sinks import export_csv
 
 DAY = 1.0
 MONTH = 30.0
@@ -168,3 +170,22 @@ def probability_box_stats_approx(spark: SparkSession, data_dir: str) -> DataFram
     """Per-device approximate box statistics over each device's whole history."""
     rows = with_score(valid_slice(spark, data_dir, CORE_COLUMNS), temperature_score())
     return distributions.probability_box_stats_approx(rows)
+
+
+def history_report(spark: SparkSession, data_dir: str, as_of=AS_OF, days: float = MONTH,
+                   out_dir: str | None = None) -> DataFrame:
+    """Thirty-day device comparison: history, rank and chronic flag per device, exported as CSV.
+
+    Writes ``comparison`` (one row per device, the band counts as JSON text)
+    and ``overview`` (the fleet row) with headers below ``out_dir`` (a new run
+    folder by default), and returns the comparison table.
+    """
+    hist = history.device_history(scored_slice(spark, data_dir, days, as_of))
+    ranks = history.device_ranking(hist).select("device_id", "rank")
+    comparison = hist.join(ranks, "device_id").withColumn(
+        "chronic", F.col("avg_fault_probability") > F.lit(0.5)
+    ).orderBy("rank")
+    out_dir = out_dir or run_folder(spark, "history-report")
+    export_csv(comparison, f"{out_dir}/comparison")
+    export_csv(history.fleet_overview(hist), f"{out_dir}/overview")
+    return comparison
