@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the jobs whose results SQL can state, one ``.sql`` file per job.
+"""DuckDB SQL stating the results of the jobs that SQL can state, one ``.sql`` file per job.
 
 Each file runs over the workload's tables registered as views under their
 own names and returns the job's rows; the test suite compares them with the
@@ -12,7 +12,7 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_sql() -> dict[str, str]:
     """Job name -> SQL text."""
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark job's rows with DuckDB reference SQL."""
+"""Helpers to compare a Spark job's rows with the rows of DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -76,7 +76,7 @@ def assert_same_rows(spark_df, expected: Result, tol: float = 1e-9, round_keys:
     assert list(expected.columns) == cols, f"columns differ: {list(expected.columns)} vs {cols}"
     g = _rows(spark_df.collect())
     e = _rows(expected.rows)
-    assert len(g) == len(e), f"row counts differ: spark {len(g)} vs reference {len(e)}"
+    assert len(g) == len(e), f"row counts differ: spark {len(g)} vs duckdb {len(e)}"
 
     def sort_key(row):
         return _key(tuple(round(x, round_keys) if isinstance(x, float) and not math.isnan(x) and not math.isinf(x) else x for x in row))
@@ -84,4 +84,4 @@ def assert_same_rows(spark_df, expected: Result, tol: float = 1e-9, round_keys:
     g.sort(key=sort_key)
     e.sort(key=sort_key)
     for rg, re_ in zip(g, e):
-        assert all(_close(a, b, tol) for a, b in zip(rg, re_)), f"row differs:\n spark     {rg}\n reference {re_}"
+        assert all(_close(a, b, tol) for a, b in zip(rg, re_)), f"row differs:\n spark     {rg}\n duckdb    {re_}"

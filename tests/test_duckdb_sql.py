@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with DuckDB SQL returns the same rows as that SQL over the same tables."""
 
 import pytest
 
 from faultscope.plans import loading, monitoring, reports, training
-from faultscope.plans.reference_sql import reference_sql
+from faultscope.plans.duckdb_sql import duckdb_sql
 
 from compare import assert_same_rows, duck
 
@@ -54,12 +54,12 @@ JOBS = {
     "daily_alert_counts": monitoring.daily_alert_counts,
 }
 
-SQL = reference_sql()
+SQL = duckdb_sql()
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) & set(SQL)))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, scale):
+def test_job_matches_duckdb_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}" if scale != "odd" else data_root.rstrip("/") + "/odd"
     got = JOBS[name](spark, data_dir)
     expected = duck(data_dir, SQL[name])

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against their promises on the real tables."""
+"""Jobs without DuckDB SQL, checked against what they promise on the test tables."""
 
 import json
 import math
