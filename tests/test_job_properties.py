@@ -101,3 +101,23 @@ def test_split_and_folds_jobs(spark, sf):
     for c in (0, 1):
         sizes = [sum(1 for r in folds if r["is_fault"] == c and r["fold"] == f) for f in range(1, 6)]
         assert max(sizes) - min(sizes) <= 1
+
+
+def test_stream_alerts_job_matches_arrival_order_fold(spark, sf):
+    from faultscope.plans import monitoring
+
+    got = sorted((r["device_id"], r["tick_time"], r["log_id"]) for r in monitoring.stream_alerts(spark, sf).collect())
+    rows = duck(sf, "SELECT DISTINCT log_id, tick_time, device_id, max_fault_probability, status, written_at "
+                    "FROM monitor_log ORDER BY written_at, log_id").rows
+    taken, emitted, want = {}, {}, []
+    for log_id, tick, dev, p, status, _ in rows:
+        if status != "ok" or p < 0.8:
+            continue
+        if dev in taken and tick <= taken[dev]:
+            continue
+        taken[dev] = tick
+        last = emitted.get(dev)
+        if last is None or (tick - last[0]).total_seconds() > 3600 or p > 1.2 * last[1]:
+            emitted[dev] = (tick, p)
+            want.append((dev, tick, log_id))
+    assert got == sorted(want)
