@@ -102,6 +102,7 @@ def engineer_features(
     keep: list[str] = (),
     rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
     key: str = "f_device",
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """The feature table of a slice of valid readings, one row per reading.
 
@@ -114,6 +115,8 @@ def engineer_features(
 
     ``key`` names the series a reading belongs to; the default is the device,
     and the monitor uses (tick, device) so features restart in every window.
+    ``extra`` adds user features after the 29: name -> expression over the
+    filled feature columns (pass the names to :func:`feature_vector` too).
     """
     keep = list(keep)
     base_cols = ["reading_id", "f_device", "f_time", "f_run_signal", *SENSORS, *keep, key]
@@ -163,12 +166,15 @@ def engineer_features(
     out_cols = ["reading_id", "f_device", "f_time", *carried]
     feats = [filled[c].alias(c) if c in filled else F.col(c) for c in FEATURE_COLUMNS]
     raw_changes = [F.col(f"{s}_change_raw") for s in SENSORS]
-    return seq.select(*out_cols, *feats, *raw_changes)
+    out = seq.select(*out_cols, *feats, *raw_changes)
+    for name, expr in (extra or {}).items():
+        out = out.withColumn(name, expr)
+    return out
 
 
-def feature_vector(df: DataFrame, name: str = "features") -> Column:
-    """The 29 features in model order as an ``array<double>``."""
-    return F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS]).alias(name)
+def feature_vector(df: DataFrame, name: str = "features", extra: list[str] = ()) -> Column:
+    """The 29 features in model order, then any ``extra`` feature columns, as an ``array<double>``."""
+    return F.array(*[F.col(c).cast("double") for c in [*FEATURE_COLUMNS, *extra]]).alias(name)
 
 
 def rolling_sensor_stats(

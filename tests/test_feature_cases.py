@@ -91,3 +91,11 @@ def test_calendar(spark):
     got = {r["t"]: (r["hour"], r["day_of_week"], r["is_weekend"], r["is_night"]) for r in calendar_features(df).collect()}
     for t, *want in cases:
         assert got[t] == tuple(want)
+
+
+def test_extra_user_feature(spark):
+    from faultscope.operators.features import feature_vector
+
+    feats = engineer_features(_fx_a(spark), extra={"amp_per_rate": F.col("f_amp") / F.col("f_rate")})
+    vec = feats.select("reading_id", feature_vector(feats, extra=["amp_per_rate"])).orderBy("reading_id").first()
+    assert len(vec["features"]) == 30 and vec["features"][-1] == 1.0 / 1000.0
