@@ -3,8 +3,9 @@
 Rolling statistics, changes and forward fills need each device's readings in
 order. A plain ``Window.partitionBy(device)`` sends a whole device to one
 task, and one device may hold a third of all readings. Here every device is
-cut into *segments*: contiguous ranges of its order key holding about
-``rows_per_segment`` rows each (a quiet device is a single segment). Windows
+cut into *segments*: contiguous ranges of its order key (a device with at
+most ``rows_per_segment`` rows is a single segment; a larger one gets equal
+time ranges holding about a sixteenth of that each). Windows
 run per (device, segment), so a hot device spreads over many tasks. What a
 segment cannot see -- the last few rows and the last non-null values before
 its start -- comes from a per-segment summary table, which holds at most
@@ -26,6 +27,13 @@ from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_SEGMENT = 2_000_000
 
+# A device above ``rows_per_segment`` rows is cut into this many times more
+# segments than its size alone asks for. Segments are equal time ranges, so a
+# burst (many readings in a short time) would overfill one; finer segments
+# bound a segment by the burst's density over 1/16 of the even share, while
+# the extra segment edges cost only ``depth`` rows each.
+OVERSEGMENT = 16
+
 _EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
@@ -72,7 +80,12 @@ def with_device_sequence(
     bounds = (
         base.groupBy(key)
         .agg(F.count(F.lit(1)).alias("__n"), F.min("__ord").alias("__o0"), F.max("__ord").alias("__o1"))
-        .withColumn("__nseg", F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(float(rows_per_segment)))))
+        .withColumn(
+            "__nseg",
+            F.when(F.col("__n") <= F.lit(rows_per_segment), F.lit(1)).otherwise(
+                F.ceil(F.col("__n") * F.lit(float(OVERSEGMENT)) / F.lit(float(rows_per_segment)))
+            ),
+        )
         .withColumn("__width", (F.col("__o1") - F.col("__o0")) / F.col("__nseg"))
         .select(key, "__o0", "__nseg", "__width")
     )
