@@ -99,3 +99,15 @@ def test_extra_user_feature(spark):
     feats = engineer_features(_fx_a(spark), extra={"amp_per_rate": F.col("f_amp") / F.col("f_rate")})
     vec = feats.select("reading_id", feature_vector(feats, extra=["amp_per_rate"])).orderBy("reading_id").first()
     assert len(vec["features"]) == 30 and vec["features"][-1] == 1.0 / 1000.0
+
+
+def test_adding_a_device_leaves_others_unchanged(spark):
+    base = _fx_a(spark)
+    extra = spark.createDataFrame(
+        [(100 + i, "Z", datetime(2024, 1, 5, 7, 0) + timedelta(minutes=7 * i), None, float(50 + i), 230.0, 80.0, 10.0)
+         for i in range(9)],
+        base.schema)
+    before = {r["reading_id"]: tuple(r) for r in engineer_features(base.repartition(3)).collect()}
+    after = {r["reading_id"]: tuple(r) for r in engineer_features(base.unionByName(extra).repartition(5)).collect()
+             if r["f_device"] != "Z"}
+    assert before == after
