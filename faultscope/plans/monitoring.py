@@ -67,10 +67,24 @@ def score_readings(spark: SparkSession, data_dir: str, as_of=AS_OF, hours: float
     )
 
 
-def fleet_risk_report(spark: SparkSession, data_dir: str, as_of=AS_OF, hours: float = 24) -> DataFrame:
-    """Model-scored fleet report of the roster devices over the last day, tiered, riskiest first."""
+def fleet_risk_report(spark: SparkSession, data_dir: str, as_of=AS_OF, hours: float = 24,
+                      roster=None) -> DataFrame:
+    """Model-scored fleet report of the roster devices over the last day, tiered, riskiest first.
+
+    ``roster``: None for every device of the roster lists, ``"active"`` for
+    the devices seen in the newest readings of the last day (up to 100, as
+    discovered by :func:`faultscope.operators.selection.active_devices`), a
+    list of IDs, or a one-column DataFrame of IDs.
+    """
     slice_df = valid_slice(spark, data_dir, SLICE_COLUMNS, days=hours / 24.0, as_of=as_of)
-    roster = all_rosters(spark, data_dir)
+    if roster is None:
+        roster = all_rosters(spark, data_dir)
+    elif isinstance(roster, str) and roster == "active":
+        roster = selection.active_devices(slice_df, as_of, hours / 24.0).select("device_id")
+    elif isinstance(roster, (list, tuple, set)):
+        roster = spark.createDataFrame([(d,) for d in roster], "device_id string")
+    else:
+        roster = roster.select(F.col(roster.columns[0]).alias("device_id"))
     slice_df = slice_df.join(roster.select(F.col("device_id").alias("f_device")), "f_device", "left_semi")
     status = fleet.roster_status(roster, window_summary(slice_df, _model(spark, data_dir, as_of)))
     tiers = fleet.device_risk_tier(status).select("device_id", "tier")
@@ -78,9 +92,10 @@ def fleet_risk_report(spark: SparkSession, data_dir: str, as_of=AS_OF, hours: fl
 
 
 def latest_device_risk(spark: SparkSession, data_dir: str, as_of=AS_OF, minutes: float = 10,
-                       alert_threshold: float = 0.8) -> DataFrame:
-    """Current risk of each device: its newest model-scored reading of the last ten minutes, with a record."""
+                       alert_threshold: float = 0.8, devices=None) -> DataFrame:
+    """Current risk of each device (or of ``devices`` only): its newest model-scored reading of the last ten minutes."""
     slice_df = valid_slice(spark, data_dir, SLICE_COLUMNS, days=minutes / 1440.0, as_of=as_of)
+    slice_df = selection.filter_devices(slice_df, devices)
     latest = fleet.latest_prediction(score_window(slice_df, _model(spark, data_dir, as_of)))
     return latest.select(
         "device_id", "ts", "fault_probability", "risk_level", "is_fault_predicted",

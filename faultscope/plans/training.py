@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from faultscope.functions.scoring import temperature_score
 from faultscope.operators import features as feat
 from faultscope.operators import labels as lab
-from faultscope.operators import metrics, model, sampling, smote
+from faultscope.operators import metrics, model, sampling, selection, smote
 from faultscope.plans.common import AS_OF, valid_slice
 from faultscope.schema import SENSORS
 from faultscope.session import cut_lineage, run_folder
@@ -71,9 +71,18 @@ def engineer_features(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
     return out.drop(*[f"{s}_change_raw" for s in SENSORS])
 
 
-def labelled_features_frame(spark: SparkSession, data_dir: str, as_of=AS_OF, days: float = TRAIN_DAYS) -> DataFrame:
-    """reading_id, f_device, features (29 values in model order), is_fault, and the rule inputs."""
-    slice_df = training_slice(spark, data_dir, as_of, days)
+def labelled_features_frame(spark: SparkSession, data_dir: str, as_of=AS_OF, days: float = TRAIN_DAYS,
+                            devices=None, row_limit: int | None = None) -> DataFrame:
+    """reading_id, f_device, f_time, features (29 values in model order) and is_fault.
+
+    ``devices`` (one ID, a list or a one-column DataFrame) and ``row_limit``
+    (the newest N readings of the slice) narrow the slice before features and
+    thresholds are computed, since both depend on the slice; by default the
+    whole slice is used.
+    """
+    slice_df = selection.filter_devices(training_slice(spark, data_dir, as_of, days), devices)
+    if row_limit:
+        slice_df = slice_df.orderBy(F.col("f_time").desc(), F.col("reading_id").desc()).limit(int(row_limit))
     thresholds = lab.collect_thresholds(lab.label_thresholds(lab.with_changes(slice_df)))
     feats = feat.engineer_features(slice_df, keep=["f_err_code", "f_alarm"])
     rules = lab.rule_columns(thresholds, "f_temp_change_raw", "f_amp_change_raw")
@@ -198,6 +207,8 @@ def train_model(
     oversample: bool = True,
     folds: int = 5,
     seed: int = 42,
+    devices=None,
+    row_limit: int | None = None,
 ) -> dict:
     """Train, evaluate, cross-validate and save the fault model; returns where and how well.
 
@@ -209,8 +220,8 @@ def train_model(
     folder with feature order and importances (CSV with header), plus the
     metrics as JSON.
     """
-    labelled = labelled_features_frame(spark, data_dir, as_of, days).select("reading_id", "features", "is_fault")
-    labelled = cut_lineage(labelled)
+    labelled = labelled_features_frame(spark, data_dir, as_of, days, devices, row_limit)
+    labelled = cut_lineage(labelled.select("reading_id", "features", "is_fault"))
     balance = check_trainable(labelled)
     split = cut_lineage(sampling.stratified_split(labelled, "is_fault", 0.2, seed))
     train = split.filter(F.col("split") == "train").drop("split")
