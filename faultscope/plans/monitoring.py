@@ -137,8 +137,9 @@ def monitor_pass(
 
     Writes, below ``out_dir`` (a new run folder by default): the full device
     summary to ``monitor_log`` partitioned by tick (dynamic overwrite, so a
-    replayed tick replaces its earlier write), one line per alert appended to
-    ``alert_log``, and the upserted alert state to ``alert_state``.
+    replayed tick replaces its earlier write), one line per alert added to
+    ``alert_log`` (one sub-folder per tick, likewise replaced on replay), and
+    the upserted alert state to ``alert_state``.
     """
     tick = as_datetime(as_of)
     out_dir = out_dir or run_folder(spark, "monitor")
@@ -152,7 +153,7 @@ def monitor_pass(
     candidates = fleet.alert_candidates(summary, threshold).withColumn("tick_time", ts_literal(tick))
     saved_state = read_alert_state(spark, data_dir) if state is None else state
     emitted = cut_lineage(al.emit_against_state(candidates, saved_state, cooldown_seconds, escalation))
-    sinks.append_lines(al.alert_log_lines(emitted), os.path.join(out_dir, "alert_log"))
+    sinks.write_alert_lines(al.alert_log_lines(emitted), os.path.join(out_dir, "alert_log"))
     new_state = al.update_alert_state(saved_state, emitted)
     new_state.write.mode("overwrite").parquet(os.path.join(out_dir, "alert_state"))
     return emitted
@@ -180,10 +181,14 @@ def update_alert_state(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def append_alert_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Alert-log lines of the replayed alerts, appended as text to the alert-log folder."""
+    """Alert-log lines of the replayed alerts, added as text to the alert-log folder.
+
+    Lines of ticks already in the folder are replaced, other lines are kept,
+    so replaying the history twice logs each alert once.
+    """
     lines = cut_lineage(al.alert_log_lines(suppress_alerts(spark, data_dir)))
     log_dir = log_dir or run_folder(spark, "alert-log")
-    sinks.append_lines(lines, log_dir)
+    sinks.write_alert_lines(lines, log_dir)
     return lines
 
 

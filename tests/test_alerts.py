@@ -121,3 +121,17 @@ def test_always_alert_probability(spark):
     got = sorted(int((r["tick_time"] - T0).total_seconds())
                  for r in al.suppress_alerts(_candidates(spark, rows), always_alert=0.9).collect())
     assert got == [0, 600, 1200]
+
+
+def test_alert_lines_rerun_keeps_one_line_per_alert(spark):
+    from faultscope.sources import sinks
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="alert-log-"), "log")
+    first = al.alert_log_lines(_candidates(spark, [("A", 0, 0.9), ("B", 3600, 0.95)]))
+    sinks.write_alert_lines(first, folder)
+    sinks.write_alert_lines(first, folder)
+    later = al.alert_log_lines(_candidates(spark, [("A", 7200, 0.99)]))
+    sinks.write_alert_lines(later, folder)
+    lines = sorted(r["value"] for r in spark.read.text(folder).collect())
+    assert lines == ["2024-01-01 00:00:00 | A | 90.00%", "2024-01-01 01:00:00 | B | 95.00%",
+                     "2024-01-01 02:00:00 | A | 99.00%"]
