@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from faultscope.functions.records import alert_line
-from faultscope.operators.alerts import should_emit
+from faultscope.operators.alerts import emission_rule
 from faultscope.schema import MONITOR_LOG_SCHEMA
 
 STREAM_ALERT_SCHEMA = T.StructType(
@@ -54,6 +54,8 @@ STATE_SCHEMA = T.StructType(
 
 
 def _fold(cooldown_us: int, escalation: float, always_alert: float | None = None):
+    should_emit = emission_rule(cooldown_us, escalation, always_alert)
+
     def fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             last_taken, last_emit, last_p = state.get
@@ -69,7 +71,7 @@ def _fold(cooldown_us: int, escalation: float, always_alert: float | None = None
                 continue
             last_taken = int(ticks[i])
             prev_t = None if last_emit < 0 else last_emit
-            if should_emit(int(ticks[i]), float(probs[i]), prev_t, last_p, cooldown_us, escalation, always_alert):
+            if should_emit(int(ticks[i]), float(probs[i]), prev_t, last_p):
                 keep[i] = True
                 last_emit, last_p = int(ticks[i]), float(probs[i])
         state.update((last_taken, last_emit, last_p))
