@@ -8,13 +8,12 @@ later makes its device's scoring fail). Landed copies of a reading repeat its
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultscope.schema import READINGS_SCHEMA, SENSORS, SOURCE_COLUMNS
+from faultscope.session import path_exists
 
 # Quarantine reasons, in the order they are tested; a row gets the first that applies.
 QUARANTINE_REASONS = ["missing_device", "missing_time", "missing_sensor", "nan_sensor"]
@@ -76,7 +75,7 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def _read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    if not os.path.exists(path.replace("file:", "")):
+    if not path_exists(spark, path):
         return None
     return spark.read.schema(schema).parquet(path)
 

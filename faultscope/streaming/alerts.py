@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from faultscope.functions.records import alert_line
 from faultscope.operators.alerts import emission_rule
 from faultscope.schema import MONITOR_LOG_SCHEMA
+from faultscope.session import path_exists
 
 STREAM_ALERT_SCHEMA = T.StructType(
     [
@@ -152,6 +153,6 @@ def run_alert_stream(
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """All alerts written by the stream so far."""
     path = os.path.join(out_dir, "alerts")
-    if not os.path.isdir(path.replace("file:", "")):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], STREAM_ALERT_SCHEMA)
     return spark.read.schema(STREAM_ALERT_SCHEMA).parquet(path).select(*STREAM_ALERT_SCHEMA.fieldNames())
