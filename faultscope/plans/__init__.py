@@ -1,0 +1 @@
+"""Scheduled jobs, each a function of ``(spark, data_dir, ...)`` returning a DataFrame."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: the alert stream and the monitor stream."""
