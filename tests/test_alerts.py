@@ -50,6 +50,7 @@ def test_replay_matches_brute_force(spark):
 
 
 def _log_rows(rng, n):
+    """Made-up monitor-log rows for the test."""
     rows = []
     for i in range(n):
         dev = rng.choice(["A", "B"])

@@ -11,6 +11,7 @@ from faultscope.sources import readings
 def _raw(spark, extra=()):
     t = datetime(2026, 12, 1)
     nan = float("nan")
+    # Made-up readings for the test, one per quarantine reason.
     rows = [
         (1, "A", "0", 1, t, 1.0, 2.0, 3.0, 4.0, "0", "n", t),
         (1, "A", "0", 1, t, 1.0, 2.0, 3.0, 4.0, "0", "n", t),  # a re-delivered copy
