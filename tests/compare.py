@@ -49,12 +49,14 @@ def _rows(records):
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, str(x)) if isinstance(x, str) else (2, x) for x in row)
+    return tuple((0, "") if x is None else (1, str(x)) if isinstance(x, (str, list, dict)) else (2, x) for x in row)
 
 
 def _close(a, b, tol):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(_norm(x), _norm(y), tol) for x, y in zip(a, b))
     if isinstance(a, decimal.Decimal):
         a = float(a)
     if isinstance(b, decimal.Decimal):
