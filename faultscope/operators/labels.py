@@ -16,10 +16,11 @@ shows that the model recovers the rules, not that it forecasts failures.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.operators.device_windows import DEFAULT_ROWS_PER_SEGMENT, lag_name, with_device_sequence
+from faultscope.operators.metrics import running_totals
 
 # (threshold name, source column, quantile) of the level and change rules.
 THRESHOLD_SPECS = [
@@ -72,25 +73,23 @@ def exact_quantiles(long_df: DataFrame, group: list[str], value: str = "value",
     """Exact linear-interpolation quantiles per group: value at position 1 + q(n - 1).
 
     Works on a frequency table (one row per distinct value per group, built by
-    a partial aggregation), so memory follows the number of distinct values,
-    not rows: sensor readings have a fixed resolution, and a hot group
-    collapses map-side. Cumulative counts then locate the two order statistics
-    around the position. ``q`` must be constant within a group.
+    a partial aggregation, so a hot group collapses map-side). Cumulative
+    counts come from a distributed prefix sum over (group, value) order, so
+    no task holds a whole group; they locate the two order statistics around
+    the position. ``q`` must be constant within a group.
     """
     freq = long_df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__c"), F.first(q).alias("__q"))
-    w = Window.partitionBy(*group).orderBy(value)
-    cum = freq.select(
-        *group, value, "__q", "__c",
-        F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__cum"),
-        F.sum("__c").over(Window.partitionBy(*group)).alias("__n"),
-    )
+    cum = running_totals(freq, [*group, value], ["__c"])
+    starts = cum.groupBy(*group).agg(F.min("__c__before").alias("__start"), F.sum("__c").alias("__n"))
+    cum = cum.join(starts, group)
+    prev = F.col("__c__before") - F.col("__start")
+    cum = cum.withColumn("__prev", prev).withColumn("__cum", prev + F.col("__c"))
     pos = F.lit(1.0) + F.col("__q") * (F.col("__n") - F.lit(1)).cast("double")
     cum = cum.withColumn("__pos", pos)
     lo_rank = F.floor("__pos")
     hi_rank = F.ceil("__pos")
-    prev = F.col("__cum") - F.col("__c")
-    covers_lo = (prev < lo_rank) & (lo_rank <= F.col("__cum"))
-    covers_hi = (prev < hi_rank) & (hi_rank <= F.col("__cum"))
+    covers_lo = (F.col("__prev") < lo_rank) & (lo_rank <= F.col("__cum"))
+    covers_hi = (F.col("__prev") < hi_rank) & (hi_rank <= F.col("__cum"))
     picked = cum.groupBy(*group).agg(
         F.max(F.when(covers_lo, F.col(value))).alias("__vlo"),
         F.max(F.when(covers_hi, F.col(value))).alias("__vhi"),

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_totals(df: DataFrame, order_col: str, cols: list[str]) -> DataFrame:
-    """Add ``<c>__before``: the sum of ``c`` over rows strictly earlier in ``order_col`` order.
+def running_totals(df: DataFrame, order_cols: str | list[str], cols: list[str]) -> DataFrame:
+    """Add ``<c>__before``: the sum of ``c`` over rows strictly earlier in ``order_cols`` order.
 
     Distributed prefix sum: rows are range-partitioned by the order key, each
     range sums its rows, a table with one row per range gives the offsets,
     and each range adds its offset to a local running sum. No task ever sees
-    more than one range. ``order_col`` values must be distinct.
+    more than one range. The order key must be distinct per row.
     """
-    ranged = df.repartitionByRange(order_col).withColumn("__pid", F.spark_partition_id())
+    order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
     totals = ranged.groupBy("__pid").agg(*[F.sum(c).alias(f"{c}__tot") for c in cols])
     w_p = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__pid", *[F.coalesce(F.sum(f"{c}__tot").over(w_p), F.lit(0)).alias(f"{c}__off") for c in cols])
-    w = Window.partitionBy("__pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}__loc") for c in cols])
     out = local.join(F.broadcast(offsets), "__pid")
     return out.select(
