@@ -124,7 +124,7 @@ def engineer_features(
     profile = device_profile(rows, key)
     if exclude_infinite:
         profile = profile.filter(F.col("__has_inf") == 0)
-    rows = rows.join(profile, key)
+    rows = derived_features(rows.join(profile, key))
 
     seq = with_device_sequence(
         rows,
@@ -133,7 +133,7 @@ def engineer_features(
         tiebreak="reading_id",
         lag_cols=SENSORS,
         depth=ROLLING_ROWS - 1,
-        fill_cols=["f_run_signal"],
+        fill_cols=["f_run_signal", "temp_amp_ratio", "efficiency"],
         rows_per_segment=rows_per_segment,
     )
     seq = calendar_features(seq)
@@ -148,12 +148,11 @@ def engineer_features(
             .withColumn(f"{s}_change_raw", F.col(s) - F.col(lag_name(s, 1)))
             .withColumn(f"{s}_dev", F.col(s) - F.col(f"{s}__mean"))
         )
-    seq = derived_features(seq)
     # Fill: a missing value takes the device's latest earlier value, else 0.
-    # The run signal is forward-filled across segments; the standard deviation
-    # and change are missing only on a device's first row, which has no
-    # earlier value, and a zero-denominator ratio has no earlier value to
-    # borrow without another ordered pass, so those take 0.
+    # The run signal and the two ratios (NULL on a zero denominator) are
+    # forward-filled within the device, across segments; the standard
+    # deviation and change are missing only on a device's first row, which
+    # has no earlier value, so they take 0.
     filled = {
         "f_run_signal": F.coalesce(F.col(fill_name("f_run_signal")), F.lit(0)).cast("int"),
     }
@@ -161,7 +160,7 @@ def engineer_features(
         filled[f"{s}_std5"] = F.coalesce(F.col(f"{s}_std5"), F.lit(0.0))
         filled[f"{s}_change"] = F.coalesce(F.col(f"{s}_change_raw"), F.lit(0.0))
     for c in ("temp_amp_ratio", "efficiency"):
-        filled[c] = F.coalesce(F.col(c), F.lit(0.0))
+        filled[c] = F.coalesce(F.col(fill_name(c)), F.lit(0.0))
     carried = [k for k in dict.fromkeys([*keep, key]) if k not in ("reading_id", "f_device", "f_time", "f_run_signal", *SENSORS)]
     out_cols = ["reading_id", "f_device", "f_time", *carried]
     feats = [filled[c].alias(c) if c in filled else F.col(c) for c in FEATURE_COLUMNS]

@@ -111,3 +111,18 @@ def test_adding_a_device_leaves_others_unchanged(spark):
     after = {r["reading_id"]: tuple(r) for r in engineer_features(base.unionByName(extra).repartition(5)).collect()
              if r["f_device"] != "Z"}
     assert before == after
+
+
+def test_zero_denominator_ratio_takes_previous_value(spark):
+    t = datetime(2024, 1, 1)
+    rows = [
+        (1, "A", t, 1, 2.0, 100.0, 40.0, 1000.0),
+        (2, "A", t + timedelta(hours=1), 1, -1e-8, 100.0, 40.0, 1000.0),
+        (3, "B", t, 1, -1e-8, 100.0, 40.0, 1000.0),
+    ]
+    df = spark.createDataFrame(rows, "reading_id long, f_device string, f_time timestamp_ntz, f_run_signal int, "
+                                     "f_amp double, f_vol double, f_temp double, f_rate double")
+    for rps in (1, 100):
+        got = {r["reading_id"]: r["temp_amp_ratio"] for r in engineer_features(df, rows_per_segment=rps).collect()}
+        assert got[2] == pytest.approx(got[1]) and got[1] == pytest.approx(40.0 / (2.0 + 1e-8))
+        assert got[3] == 0.0
