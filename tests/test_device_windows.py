@@ -17,7 +17,10 @@ def _rows(seed):
     for dev, n in [("HOT", 300), ("B", 3), ("C", 41), ("D", 1), ("E ", 17)]:
         for _ in range(n):
             rid += 1
-            t = datetime(2026, 12, 1) + timedelta(seconds=rng.choice([rng.randint(0, 90000), 500]))
+            # The hot device reads mostly in a one-minute burst; others spread over a day.
+            burst = dev == "HOT" and rng.random() < 0.8
+            offset = rng.randint(40000, 40060) if burst else rng.choice([rng.randint(0, 90000), 500])
+            t = datetime(2026, 12, 1) + timedelta(seconds=offset)
             x = float(rng.randint(-50, 50)) if rng.random() > 0.05 else float("inf")
             rs = None if rng.random() < 0.4 else rng.randint(0, 1)
             rows.append((rid, dev, t, x, rs))
