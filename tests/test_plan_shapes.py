@@ -46,3 +46,9 @@ def test_time_window_reaches_scan(spark, sf):
 def test_scan_reads_only_needed_columns(spark, sf):
     plan = _plan(reports.device_risk_tier(spark, sf))
     assert "f_name" not in plan and "received_at" not in plan
+
+
+def test_device_windows_are_keyed_by_segment(spark, sf):
+    plan = _plan(training.sensor_rolling_stats_full(spark, sf))
+    lag_windows = [line for line in plan.splitlines() if "Window [" in line and "lag(" in line]
+    assert lag_windows and all("__seg" in line for line in lag_windows)
