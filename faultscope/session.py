@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -55,7 +56,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     A cluster names a shared, fault-tolerant folder in ``spark.checkpoint.dir``;
     jobs write their lineage cuts and run outputs below it. Only a session with
-    no such setting (a test or a laptop) gets a fresh temporary folder.
+    no such setting (a test or a laptop) gets a fresh temporary folder, and only with a local
+    master: the executors of a cluster could not see it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -65,6 +67,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if current:
         return current
+    if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="faultscope-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
@@ -73,9 +77,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the checkpoint folder for one run of a job's outputs."""
-    base = ensure_checkpoint_dir(spark)
-    base = base[len("file:"):] if base.startswith("file:") else base
-    return os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(ensure_checkpoint_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def cut_lineage(df):
