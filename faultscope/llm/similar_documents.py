@@ -30,6 +30,10 @@ LEAF = 64
 # Shingle frequencies are counted in this many buckets, a table of 2 MB whatever the corpus.
 BUCKETS = 1 << 18
 SLICE = 1 << 10
+# Sets that a task remembers, to leave out the rare shingles of copies.
+REMEMBERED = 1_000_000
+# Classes that may be similar (two numbers each) are broadcast to find their texts up to this many, and shuffled beyond.
+BROADCAST_CLASSES = 5_000_000
 
 
 def bucket_of(hashes: np.ndarray) -> np.ndarray:
@@ -71,6 +75,7 @@ def described(texts: DataFrame, size: int, percent: int, frequency: np.ndarray)
     frequency = frequency.astype(np.uint32) if frequency.max(initial=0) < 2**32 else frequency
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for batch in batches:
             rows = []
             for shingles in shingle_sets(batch["content"], size):
@@ -78,7 +83,11 @@ def described(texts: DataFrame, size: int, percent: int, frequency: np.ndarray)
                 order = np.lexsort((shingles, frequency[bucket_of(shingles)]))
                 rare = shingles[order[: n - math.ceil(percent * n / 100) + 1]] if n else shingles
                 counts = np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                rows.append((n, node_of(shingles) if n else None, counts.astype("<u4").tobytes(), rare.view(np.int64)))
+                node = node_of(shingles) if n else None
+                # Copies met in the same task need not be dealt out again.
+                rows.append((n, node, counts.astype("<u4").tobytes(), rare.view(np.int64)[: 0 if node in seen else None]))
+                if n and len(seen) < REMEMBERED:
+                    seen.add(node)
             out = pd.DataFrame(rows, columns=["n", "node", "counts", "rare"])
             out["node"] = pd.array([row[1] for row in rows], dtype="Int64")
             out.insert(0, "version", batch["version"].array)
@@ -190,21 +199,22 @@ def connected(links: DataFrame) -> DataFrame:
             return labels.select("node", "label")
 
 
-def shared_groups(classes: DataFrame, rows_per_group: int, rows_per_bucket: int) -> DataFrame:
+def shared_groups(found: DataFrame, rows_per_group: int, rows_per_bucket: int) -> DataFrame:
     """(bucket, group, node): the classes that share a rare shingle, once for every distinct set of classes.
 
     A group of more than ``rows_per_group`` classes is cut into cells; every pair of cells then forms a group,
     so all pairs still meet and no task holds more than two cells of a group.
     """
-    rare = classes.select("node", F.explode("rare").alias("key"))
+    rare = found.select("node", F.explode("rare").alias("key"))
     sharing = Window.partitionBy("key")
     counted = rare.select("node", "key", F.count("*").over(sharing).alias("members"),
-                          F.sum(F.shiftright(F.xxhash64("node"), 24)).over(sharing).alias("mark")).filter(F.col("members") > 1)
+                          F.sum(F.shiftright(F.xxhash64("node"), 24)).over(sharing).alias("mark"),
+                          (F.min("node").over(sharing) != F.max("node").over(sharing)).alias("shared")).filter("shared")
     kept = counted.groupBy("members", "mark").agg(F.min("key").alias("key"))
     cells = F.ceil(F.col("members") / rows_per_group).cast("int")
     own = F.pmod(F.xxhash64("node"), cells).cast("int")
     met = cut_lineage(counted.join(kept, ["members", "mark", "key"]).select(
-        "node", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), cells - 1)).alias("other")))
+        "node", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), cells - 1)).alias("other")).distinct())
     buckets = max(1, math.ceil(met.count() / rows_per_bucket))
     group = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
     return met.select("node", group.alias("group"), F.pmod(group, F.lit(buckets)).alias("bucket"))
@@ -222,12 +232,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("content"))
     found = cut_lineage(described(texts, size, percent, shingle_frequencies(texts, size)))
-    classes = found.filter(F.col("node").isNotNull()).select("node", "rare", "counts").dropDuplicates(["node"])
-    groups = cut_lineage(shared_groups(classes, rows_per_group, rows_per_bucket))
+    groups = cut_lineage(shared_groups(found, rows_per_group, rows_per_bucket))
 
     near = groups.select("node").distinct()
-    chosen = found.join(near, "node").groupBy("node").agg(F.min("doc").alias("doc"), F.first("counts").alias("counts"))
-    chosen = cut_lineage(chosen)
+    few = F.broadcast(near) if near.count() <= BROADCAST_CLASSES else near
+    chosen = cut_lineage(found.select("node", "doc", "counts").join(few, "node").groupBy("node").agg(
+        F.min("doc").alias("doc"), F.first("counts").alias("counts")))
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -237,6 +247,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield pd.DataFrame(sets, columns=["node", "shingles"])
 
     owners = chosen.select(F.col("doc").alias("owner"), "node")
+    owners = F.broadcast(owners) if owners.count() <= BROADCAST_CLASSES else owners
     sets = cut_lineage(texts.join(owners, F.col("doc").eqNullSafe(F.col("owner"))).select("node", "content")
                        .mapInPandas(sets_of, "node long, shingles array<long>").dropDuplicates(["node"]))
 
