@@ -3,16 +3,17 @@
 Rolling statistics, changes and forward fills need each device's readings in
 order. A plain ``Window.partitionBy(device)`` sends a whole device to one
 task, and one device may hold a third of all readings. Here every device is
-cut into *segments*: contiguous ranges of its order key (a device with at
-most ``rows_per_segment`` rows is a single segment; a larger one gets equal
-time ranges holding about a sixteenth of that each). Windows
-run per (device, segment), so a hot device spreads over many tasks. What a
+cut into *segments*: contiguous ranges of its order key that hold about
+equally many rows, at most ``rows_per_segment`` each up to ``CUTS`` segments.
+The cut points are quantiles of the device's own order key, so bursts and
+readings of broken clocks do no harm. Rows are dealt out by (device, segment)
+before the windows run, so a hot device spreads over many tasks. What a
 segment cannot see -- the last few rows and the last non-null values before
 its start -- comes from a per-segment summary table, which holds at most
 ``depth`` rows per segment and is joined back only onto the first rows of
 each segment. The results are exact: identical to one window per device.
 
-Plan shape: one aggregation of per-device bounds (partial, map-side), one
+Plan shape: one aggregation of per-device quantiles (partial, map-side), one
 shuffle of the rows by (device, segment) with one sort for the window, a
 second (descending) sort over the rows of multi-segment devices only for
 their segment tails, and a join with the per-segment summary table, which is
@@ -27,12 +28,8 @@ from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_SEGMENT = 2_000_000
 
-# A device above ``rows_per_segment`` rows is cut into this many times more
-# segments than its size alone asks for. Segments are equal time ranges, so a
-# burst (many readings in a short time) would overfill one; finer segments
-# bound a segment by the burst's density over 1/16 of the even share, while
-# the extra segment edges cost only ``depth`` rows each.
-OVERSEGMENT = 16
+# Most segments of one device; its cut points are that many quantiles.
+CUTS = 128
 
 _EPOCH_TEXT = "1970-01-01 00:00:00"
 
@@ -79,21 +76,16 @@ def with_device_sequence(
 
     bounds = (
         base.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min("__ord").alias("__o0"), F.max("__ord").alias("__o1"))
-        .withColumn(
-            "__nseg",
-            F.when(F.col("__n") <= F.lit(rows_per_segment), F.lit(1)).otherwise(
-                F.ceil(F.col("__n") * F.lit(float(OVERSEGMENT)) / F.lit(float(rows_per_segment)))
-            ),
-        )
-        .withColumn("__width", (F.col("__o1") - F.col("__o0")) / F.col("__nseg"))
-        .select(key, "__o0", "__nseg", "__width")
+        .agg(F.count(F.lit(1)).alias("__n"),
+             F.percentile_approx("__ord", [i / CUTS for i in range(1, CUTS)], 10 * CUTS).alias("__quantiles"))
+        .withColumn("__nseg", F.least(F.lit(CUTS), F.ceil(F.col("__n") / F.lit(rows_per_segment))).cast("int"))
+        .select(key, "__nseg", F.transform(
+            F.when(F.col("__nseg") > 1, F.sequence(F.lit(1), F.col("__nseg") - 1)).otherwise(F.array().cast("array<int>")),
+            lambda i: F.get("__quantiles", (F.ceil(i * CUTS / F.col("__nseg")) - 1).cast("int"))).alias("__cuts"))
     )
-    seg = F.when(
-        (F.col("__nseg") > 1) & (F.col("__width") > 0),
-        F.least(F.col("__nseg") - 1, F.floor((F.col("__ord") - F.col("__o0")) / F.col("__width"))),
-    ).otherwise(F.lit(0)).cast("long")
-    rows = base.join(bounds, key).withColumn("__seg", seg)
+    # Equal order values share a segment: the number of cut points below them.
+    seg = F.when(F.col("__nseg") > 1, F.size(F.filter("__cuts", lambda cut: cut < F.col("__ord")))).otherwise(0).cast("long")
+    rows = base.join(bounds, key).withColumn("__seg", seg).drop("__cuts").repartition(F.col(key), F.col("__seg"))
 
     w = Window.partitionBy(key, "__seg").orderBy("__ord", tiebreak)
     w_upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -159,5 +151,5 @@ def with_device_sequence(
     out_cols = [fixed[c].alias(c) if c in fixed else F.col(c) for c in win.columns]
     if seq_col:
         out_cols.append((F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__rn")).cast("long").alias(seq_col))
-    helper_cols = ["__ord", "__o0", "__nseg", "__width", "__seg", "__rn"]
+    helper_cols = ["__ord", "__nseg", "__seg", "__rn"]
     return joined.select(*out_cols).drop(*helper_cols)

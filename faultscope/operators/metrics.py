@@ -5,17 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultscope.session import cut_lineage
+
+
+def in_ranges(df: DataFrame, order: list, name: str) -> DataFrame:
+    """``df`` dealt into ranges of ``order``, with the range's number stored in column ``name``.
+
+    The rows are written with their number to the checkpoint folder. Plans that read the result more than
+    once, each with its own columns, then agree on every row's range; ranges computed anew for each use
+    would have other edges.
+    """
+    return cut_lineage(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
 
 def running_totals(df: DataFrame, order_cols: str | list[str], cols: list[str]) -> DataFrame:
     """Add ``<c>__before``: the sum of ``c`` over rows strictly earlier in ``order_cols`` order.
 
-    Distributed prefix sum: rows are range-partitioned by the order key, each
-    range sums its rows, a table with one row per range gives the offsets,
+    Distributed prefix sum: rows are dealt into stored ranges of the order key,
+    each range sums its rows, a table with one row per range gives the offsets,
     and each range adds its offset to a local running sum. No task ever sees
     more than one range. The order key must be distinct per row.
     """
     order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
+    ranged = in_ranges(df, order, "__pid")
     totals = ranged.groupBy("__pid").agg(*[F.sum(c).alias(f"{c}__tot") for c in cols])
     w_p = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__pid", *[F.coalesce(F.sum(f"{c}__tot").over(w_p), F.lit(0)).alias(f"{c}__off") for c in cols])

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultscope.operators.metrics import in_ranges
 from faultscope.functions.scoring import as_datetime, lookback_start, ts_literal
 
 
@@ -64,8 +65,8 @@ def with_position(df: DataFrame, order: list[Column], limit: int | None, name: s
     """The first ``limit`` rows in ``order`` with their 1-based position; all rows when ``limit`` is falsy.
 
     A bounded top-N runs as a per-partition top-N merged on one task, so only
-    ``limit`` rows ever meet. Without a limit the rows are range-partitioned
-    by the sort key, each range counts its rows, a table with one row per
+    ``limit`` rows ever meet. Without a limit the rows are dealt into stored
+    ranges of the sort key, each range counts its rows, a table with one row per
     range turns the counts into offsets, and a row number within the range
     completes the position -- no task ever holds more than one range. Equal
     sort keys fall into the same range, so ties are numbered consistently.
@@ -73,7 +74,7 @@ def with_position(df: DataFrame, order: list[Column], limit: int | None, name: s
     if limit:
         top = df.orderBy(*order).limit(int(limit))
         return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
+    ranged = in_ranges(df, order, "__pid")
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",
@@ -137,8 +138,8 @@ def assign_ticks(rows: DataFrame, lookback_hours: float, interval_hours: float,
 
     Ticks lie on a grid of ``interval_hours`` from the epoch. With lookback
     equal to the interval every reading gets one tick (tumbling windows); a
-    longer lookback gives it several (sliding windows). Readings before the
-    epoch (broken clocks) get no tick.
+    longer lookback gives it several (sliding windows). Readings of broken
+    clocks, also from before the epoch, get the ticks of the time they state.
     """
     step_us = int(round(interval_hours * 3_600_000_000))
     span_us = int(round(lookback_hours * 3_600_000_000))
@@ -151,8 +152,7 @@ def assign_ticks(rows: DataFrame, lookback_hours: float, interval_hours: float,
     last_tick = F.floor((t_us + F.lit(span_us)) / F.lit(step_us)) * F.lit(step_us)
     ticks = F.sequence(first_tick.cast("long"), last_tick.cast("long"), F.lit(step_us).cast("long"))
     return (
-        rows.filter(F.col(time_col) >= epoch)
-        .withColumn("__tick_us", F.explode(ticks))
+        rows.withColumn("__tick_us", F.explode(ticks))
         .withColumn("tick_time", F.timestamp_add("MICROSECOND", F.col("__tick_us"), epoch))
         .drop("__tick_us")
     )

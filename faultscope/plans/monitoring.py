@@ -21,7 +21,7 @@ from faultscope.operators import fleet, model, selection
 from faultscope.plans.common import AS_OF, all_rosters, valid_slice
 from faultscope.plans.training import SLICE_COLUMNS, trained_model
 from faultscope.schema import SENSORS
-from faultscope.session import cut_lineage, run_folder
+from faultscope.session import cut_lineage, path_exists, run_folder
 from faultscope.sources import sinks
 from faultscope.sources.readings import has_infinite_sensor
 from faultscope.sources.tables import read_alert_state, read_monitor_log
@@ -55,48 +55,50 @@ def window_summary(slice_df: DataFrame, fm: model.FaultModel) -> DataFrame:
     return scored.unionByName(failed)
 
 
-def _model(spark, data_dir, as_of):
-    return trained_model(spark, data_dir, as_of)["model"]
+def _model(spark, data_dir, as_of, model_dir=None):
+    """The model saved in ``model_dir``; without one, the model trained on the data."""
+    return model.FaultModel.load(model_dir) if model_dir else trained_model(spark, data_dir, as_of)["model"]
 
 
-def score_readings(spark: SparkSession, data_dir: str, as_of=AS_OF, hours: float = 24) -> DataFrame:
+def score_readings(spark: SparkSession, data_dir: str, as_of=AS_OF, hours: float = 24,
+                   model_dir: str | None = None) -> DataFrame:
     """Model scores of the valid readings of the last day, each on its own reading."""
     slice_df = valid_slice(spark, data_dir, SLICE_COLUMNS, days=hours / 24.0, as_of=as_of)
-    return score_window(slice_df, _model(spark, data_dir, as_of)).select(
-        "reading_id", "f_device", "f_time", "fault_probability", "fault_prediction", "is_fault_predicted", "risk_level"
+    return score_window(slice_df, _model(spark, data_dir, as_of, model_dir)).select(
+        "reading_id", "f_device", "f_time", "fault_probability", "predicted_class", "is_fault_predicted", "risk_level"
     )
 
 
 def fleet_risk_report(spark: SparkSession, data_dir: str, as_of=AS_OF, hours: float = 24,
-                      roster=None) -> DataFrame:
+                      roster=None, model_dir: str | None = None, row_limit: int | None = None,
+                      max_devices: int | None = None) -> DataFrame:
     """Model-scored fleet report of the roster devices over the last day, tiered, riskiest first.
 
     ``roster``: None for every device of the roster lists, ``"active"`` for
-    the devices seen in the newest readings of the last day (up to 100, as
-    discovered by :func:`faultscope.operators.selection.active_devices`), a
-    list of IDs, or a one-column DataFrame of IDs.
+    the devices seen in the last day (``row_limit`` and ``max_devices`` limit
+    them as in :func:`faultscope.operators.selection.active_devices`), a list of IDs, or a one-column DataFrame of IDs.
     """
     slice_df = valid_slice(spark, data_dir, SLICE_COLUMNS, days=hours / 24.0, as_of=as_of)
     if roster is None:
         roster = all_rosters(spark, data_dir)
     elif isinstance(roster, str) and roster == "active":
-        roster = selection.active_devices(slice_df, as_of, hours / 24.0).select("device_id")
+        roster = selection.active_devices(slice_df, as_of, hours / 24.0, row_limit, max_devices).select("device_id")
     elif isinstance(roster, (list, tuple, set)):
         roster = spark.createDataFrame([(d,) for d in roster], "device_id string")
     else:
         roster = roster.select(F.col(roster.columns[0]).alias("device_id"))
     slice_df = slice_df.join(roster.select(F.col("device_id").alias("f_device")), "f_device", "left_semi")
-    status = fleet.roster_status(roster, window_summary(slice_df, _model(spark, data_dir, as_of)))
+    status = fleet.roster_status(roster, window_summary(slice_df, _model(spark, data_dir, as_of, model_dir)))
     tiers = fleet.device_risk_tier(status).select("device_id", "tier")
     return fleet.devices_by_peak_risk(status.join(tiers, "device_id"))
 
 
 def latest_device_risk(spark: SparkSession, data_dir: str, as_of=AS_OF, minutes: float = 10,
-                       alert_threshold: float = 0.8, devices=None) -> DataFrame:
+                       alert_threshold: float = 0.8, devices=None, model_dir: str | None = None) -> DataFrame:
     """Current risk of each device (or of ``devices`` only): its newest model-scored reading of the last ten minutes."""
     slice_df = valid_slice(spark, data_dir, SLICE_COLUMNS, days=minutes / 1440.0, as_of=as_of)
     slice_df = selection.filter_devices(slice_df, devices)
-    latest = fleet.latest_prediction(score_window(slice_df, _model(spark, data_dir, as_of)))
+    latest = fleet.latest_prediction(score_window(slice_df, _model(spark, data_dir, as_of, model_dir)))
     return latest.select(
         "device_id", "ts", "fault_probability", "risk_level", "is_fault_predicted",
         prediction_label().alias("prediction"),
@@ -132,14 +134,18 @@ def monitor_pass(
     escalation: float = 1.2,
     out_dir: str | None = None,
     state: DataFrame | None = None,
+    devices=None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """One monitoring pass at tick ``as_of`` over ``[tick - lookback, tick)``; returns the emitted alerts.
 
     Writes, below ``out_dir`` (a new run folder by default): the full device
     summary to ``monitor_log`` partitioned by tick (dynamic overwrite, so a
-    replayed tick replaces its earlier write), one line per alert added to
-    ``alert_log`` (one sub-folder per tick, likewise replaced on replay), and
-    the upserted alert state to ``alert_state``.
+    replayed tick replaces its earlier write), one line per new alert in
+    ``alert_log``, and the upserted alert state in a folder of this tick below
+    ``alert_state``. Unless ``state`` is given, the pass continues from the newest
+    earlier tick's state in ``out_dir``, and at first from the saved table. ``devices``
+    limits the pass to these devices.
     """
     tick = as_datetime(as_of)
     out_dir = out_dir or run_folder(spark, "monitor")
@@ -147,15 +153,21 @@ def monitor_pass(
     slice_df = valid_slice(spark, data_dir, SLICE_COLUMNS, start=start, end=tick).filter(
         F.col("f_time") < ts_literal(tick)
     )
-    summary = window_summary(slice_df, _model(spark, data_dir, as_of)).withColumn("tick_time", ts_literal(tick))
+    slice_df = selection.filter_devices(slice_df, devices)
+    summary = window_summary(slice_df, _model(spark, data_dir, as_of, model_dir)).withColumn("tick_time", ts_literal(tick))
     summary = cut_lineage(summary)
     sinks.write_monitor_log(summary, os.path.join(out_dir, "monitor_log"))
     candidates = fleet.alert_candidates(summary, threshold).withColumn("tick_time", ts_literal(tick))
+    name, states = tick.strftime("%Y%m%d%H%M%S"), os.path.join(out_dir, "alert_state")
+    if state is None and path_exists(spark, states):
+        earlier = spark.read.parquet(states).filter(F.col("tick").cast("string") < name)
+        newest = earlier.agg(F.max("tick")).first()[0]
+        state = None if newest is None else earlier.filter(F.col("tick") == newest).drop("tick")
     saved_state = read_alert_state(spark, data_dir) if state is None else state
     emitted = cut_lineage(al.emit_against_state(candidates, saved_state, cooldown_seconds, escalation))
     sinks.write_alert_lines(al.alert_log_lines(emitted), os.path.join(out_dir, "alert_log"))
     new_state = al.update_alert_state(saved_state, emitted)
-    new_state.write.mode("overwrite").parquet(os.path.join(out_dir, "alert_state"))
+    new_state.write.mode("overwrite").parquet(os.path.join(states, f"tick={name}"))
     return emitted
 
 
@@ -198,7 +210,7 @@ def daily_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, model_dir: str | None = None) -> DataFrame:
     """Run the alert stream over the landed monitor-log files and return the alerts it emitted.
 
     The source is every ``monitor_log*.parquet`` file of ``data_dir``, read as
@@ -245,6 +257,7 @@ def monitor_windows(
     as_of=AS_OF,
     lookback_hours: float = 24.0,
     interval_hours: float = 24.0,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Device summaries of every monitor tick over the whole history, in one batch job.
 
@@ -255,12 +268,12 @@ def monitor_windows(
     """
     rows = valid_slice(spark, data_dir, SLICE_COLUMNS, until=as_of)
     windows = selection.assign_ticks(rows, lookback_hours, interval_hours)
-    return tick_summaries(windows, _model(spark, data_dir, as_of))
+    return tick_summaries(windows, _model(spark, data_dir, as_of, model_dir))
 
 
 def stream_monitor(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str | None = None,
                    lookback_hours: float = 24.0, interval_hours: float = 24.0, lateness_hours: float = 24.0,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, model_dir: str | None = None) -> DataFrame:
     """Run the monitor stream over the landed reading files and return the tick summaries it wrote.
 
     The source is every ``readings*.parquet`` file of ``data_dir`` read as a
@@ -271,7 +284,7 @@ def stream_monitor(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str
     from faultscope.streaming import monitor as stream
 
     out_dir = out_dir or run_folder(spark, "monitor-stream")
-    model_dir = trained_model(spark, data_dir, as_of)["model_dir"]
+    model_dir = model_dir or trained_model(spark, data_dir, as_of)["model_dir"]
     stream.run_monitor_stream(spark, os.path.join(data_dir, "readings*.parquet"), out_dir, model_dir,
                               lookback_hours, interval_hours, lateness_hours, max_files_per_trigger)
     return stream.read_monitor_log(spark, out_dir)
