@@ -28,6 +28,8 @@ class ContextTrees:
 
     def __init__(self, texts: dict[str, list[str]], most_contexts: int):
         self.languages = sorted(texts)
+        if not texts:
+            return
         joined = {name: b"\n\n\n" + b"\n\n\n".join(t.lower().encode("utf-8", "replace") for t in texts[name])
                   for name in self.languages}
         data = {name: np.frombuffer(text, dtype=np.uint8) for name, text in joined.items()}

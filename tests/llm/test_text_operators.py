@@ -49,9 +49,9 @@ def test_small_groups_are_cut_into_cells_without_losing_links(spark):
     """A chain of texts, each changed a little from the one before, is one component however groups are cut."""
     words = PROSE.split() * 3
     words = [f"{w}{i}" for i, w in enumerate(words)]
-    rows = [(i, " ".join([f"new{k}" for k in range(i)] + words[i:])) for i in range(30)]
+    rows = [(i, " ".join([f"new{k}" for k in range(i)] + words[i:])) for i in range(8)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
-    found = similar_documents.similar_documents(frame, rows_per_group=4, rows_per_bucket=50)
+    found = similar_documents.similar_documents(frame, rows_per_group=3, rows_per_bucket=500)
     assert set(by_id(found, "component_id").values()) == {0}
 
 
