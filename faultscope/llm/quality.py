@@ -87,9 +87,10 @@ class ByteNetwork:
         return {"tables": tables, "bias": back.sum(axis=0), "strongest": (error * strongest).sum(axis=0),
                 "mean": (error * mean).sum(axis=0), "offset": error.sum(axis=0)}
 
-    def fit(self, texts: list[bytes], labels: np.ndarray, weight: np.ndarray, epochs: int, seed: int = 5) -> ByteNetwork:
-        """Train by Adam on batches of 32 texts."""
+    def fit(self, texts: list[bytes], labels: np.ndarray, weight: np.ndarray, steps: int, seed: int = 5) -> ByteNetwork:
+        """Train by Adam for about ``steps`` batches of 32 texts, however many texts there are."""
         random, step = np.random.default_rng(seed), 0
+        epochs = -(-steps // max(1, len(texts) // 32))
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
         for epoch in range(epochs):
             order = random.permutation(len(texts))
@@ -105,7 +106,7 @@ class ByteNetwork:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", docs_per_class: int = 1000, epochs: int = 8) -> ByteNetwork:
+                  label_col: str = "quality", docs_per_class: int = 1000, steps: int = 500) -> ByteNetwork:
     """A network trained on at most ``docs_per_class`` whole documents of each class.
 
     Sampled documents weigh as much as the labelled ones they stand for, so scores are
@@ -120,7 +121,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     if rows:
         network.fit([(r["content"] or "").encode("utf-8", "replace") for r in rows],
                     np.array([r["class"] for r in rows], dtype=np.float32),
-                    np.array([r["weight"] for r in rows], dtype=np.float32), epochs)
+                    np.array([r["weight"] for r in rows], dtype=np.float32), steps)
     return network
 
 
