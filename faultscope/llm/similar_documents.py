@@ -25,7 +25,7 @@ from faultscope.llm.common import free_names, read_table
 from faultscope.llm.shingles import mixed, shingle_sets
 from faultscope.session import cut_lineage
 
-GROUPS = 128
+GROUPS = 256
 LEAF = 64
 # Shingle frequencies are counted in this many buckets, a table of 2 MB whatever the corpus.
 BUCKETS = 1 << 18
@@ -33,7 +33,7 @@ SLICE = 1 << 10
 # Sets that a task remembers, to leave out the rare shingles of copies.
 REMEMBERED = 1_000_000
 # Classes that may be similar (two numbers each) are broadcast to find their texts up to this many, and shuffled beyond.
-BROADCAST_CLASSES = 5_000_000
+BROADCAST_CLASSES = 1_000_000
 
 
 def bucket_of(hashes: np.ndarray) -> np.ndarray:
@@ -45,6 +45,15 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def packed_point(counts: np.ndarray) -> bytes:
+    """Group counts with one byte each where they fit, else with four."""
+    return counts.astype("<u1" if counts.max(initial=0) < 256 else "<u4").tobytes()
+
+
+def points(packed: pd.Series) -> np.ndarray:
+    return np.stack([np.frombuffer(p, dtype="<u1" if len(p) == GROUPS else "<u4") for p in packed]).astype(np.int64)
+
+
 def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     """How many (document, shingle) pairs fall in each of ``BUCKETS`` buckets, over all documents."""
 
@@ -85,7 +94,7 @@ def described(texts: DataFrame, size: int, percent: int, frequency: np.ndarray)
                 counts = np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
                 node = node_of(shingles) if n else None
                 # Copies met in the same task need not be dealt out again.
-                rows.append((n, node, counts.astype("<u4").tobytes(), rare.view(np.int64)[: 0 if node in seen else None]))
+                rows.append((n, node, packed_point(counts), rare.view(np.int64)[: 0 if node in seen else None]))
                 if n and len(seen) < REMEMBERED:
                     seen.add(node)
             out = pd.DataFrame(rows, columns=["n", "node", "counts", "rare"])
@@ -155,7 +164,7 @@ def candidate_pairs(members: DataFrame, percent: int, step: str) -> DataFrame:
         node, label = group["node"].to_numpy(), group["label"].to_numpy()
         if len(node) < 2 or (label == label[0]).all():
             return
-        counts = np.frombuffer(b"".join(group["counts"]), dtype="<u4").reshape(-1, GROUPS).astype(np.int64)
+        counts = points(group["counts"])
         centre = np.abs(counts - counts.mean(axis=0)).sum(axis=1).argmin()
         for a, b, bound in CountTree(counts, percent).search():
             other = label[a] != label[b]
@@ -235,9 +244,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = cut_lineage(shared_groups(found, rows_per_group, rows_per_bucket))
 
     near = groups.select("node").distinct()
-    few = F.broadcast(near) if near.count() <= BROADCAST_CLASSES else near
-    chosen = cut_lineage(found.select("node", "doc", "counts").join(few, "node").groupBy("node").agg(
-        F.min("doc").alias("doc"), F.first("counts").alias("counts")))
+    chosen = cut_lineage(found.filter("node is not null").groupBy("node").agg(
+        F.min("doc").alias("doc"), F.first("counts").alias("counts")).join(near, "node", "left_semi"))
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -246,12 +254,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     if node == node_of(s)]
             yield pd.DataFrame(sets, columns=["node", "shingles"])
 
-    owners = chosen.select(F.col("doc").alias("owner"), "node")
-    owners = F.broadcast(owners) if owners.count() <= BROADCAST_CLASSES else owners
-    sets = cut_lineage(texts.join(owners, F.col("doc").eqNullSafe(F.col("owner"))).select("node", "content")
-                       .mapInPandas(sets_of, "node long, shingles array<long>").dropDuplicates(["node"]))
-
     def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar; sets are computed again, for the classes in ``pairs`` only."""
+        asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        owners = cut_lineage(chosen.join(asked, "node", "left_semi").select(F.col("doc").alias("owner"), "node"))
+        owners = F.broadcast(owners) if owners.count() <= BROADCAST_CLASSES else owners
+        sets = cut_lineage(texts.join(owners, F.col("doc").eqNullSafe(F.col("owner"))).select("node", "content")
+                           .mapInPandas(sets_of, "node long, shingles array<long>").dropDuplicates(["node"]))
         first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
         second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
         shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -259,11 +268,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return pairs.join(first, "a").join(second, "b").filter(shared * (100 + percent) >= needed).select("a", "b")
 
     labels = near.select("node", F.col("node").alias("label"))
-    links = None
+    links = checked = None
     for step in ("near", "join", "rest"):
         members = groups.join(chosen.select("node", "counts"), "node").join(labels, "node", "left").withColumn(
             "label", F.coalesce("label", "node"))
-        fresh = cut_lineage(verified(candidate_pairs(members, percent, step)))
+        pairs = candidate_pairs(members, percent, step)
+        pairs = cut_lineage(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"))
+        if checked is not None and pairs.isEmpty():
+            continue
+        checked = pairs if checked is None else checked.union(pairs)
+        fresh = cut_lineage(verified(pairs))
         links = fresh if links is None else links.union(fresh)
         labels = connected(links)
 
