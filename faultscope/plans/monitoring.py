@@ -1,7 +1,7 @@
 """Model scoring, real-time risk, monitoring passes and the alert history jobs.
 
 Scoring jobs use the fault model trained by :func:`faultscope.plans.training.trained_model`
-(trained once per process for the same inputs). Features are computed on the
+(trained once per process for the same inputs) unless given a saved one. Features are computed on the
 scored window only, as the model was trained on its own window.
 """
 
@@ -108,9 +108,9 @@ def latest_device_risk(spark: SparkSession, data_dir: str, as_of=AS_OF, minutes:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, as_of=AS_OF, hours: float = 24,
-                    folder: str | None = None) -> DataFrame:
+                    folder: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Save the trained model to a new folder, load it back and score the last day with both."""
-    fm = _model(spark, data_dir, as_of)
+    fm = _model(spark, data_dir, as_of, model_dir)
     folder = folder or run_folder(spark, "model-roundtrip")
     fm.save(folder)
     loaded = model.FaultModel.load(folder)
@@ -210,7 +210,7 @@ def daily_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  max_files_per_trigger: int | None = None, model_dir: str | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the alert stream over the landed monitor-log files and return the alerts it emitted.
 
     The source is every ``monitor_log*.parquet`` file of ``data_dir``, read as

@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultscope.operators import distributions, fleet, history
+from faultscope.operators.model import FaultModel
+from faultscope.operators.selection import filter_devices
 from faultscope.plans.common import AS_OF, CORE_COLUMNS, all_rosters, scored_slice, txt_roster, valid_slice
+from faultscope.plans.monitoring import score_window
+from faultscope.plans.training import SLICE_COLUMNS
 from faultscope.functions.scoring import temperature_score, with_score
-from faultscope.session import run_folder
+from faultscope.session import cut_lineage, run_folder
 from faultscope.sources.readings import has_infinite_sensor
 from faultscope.sources.sinks import export_csv
 
@@ -173,14 +177,23 @@ def probability_box_stats_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def history_report(spark: SparkSession, data_dir: str, as_of=AS_OF, days: float = MONTH,
-                   out_dir: str | None = None) -> DataFrame:
+                   out_dir: str | None = None, devices=None, model_dir: str | None = None) -> DataFrame:
     """Thirty-day device comparison: history, rank and chronic flag per device, exported as CSV.
 
+    ``devices`` (one ID, a list or a one-column DataFrame) compares these devices
+    only. With ``model_dir``, the fault model saved there scores the readings,
+    otherwise the temperature score does.
+
     Writes ``comparison`` (one row per device, the band counts as JSON text)
     and ``overview`` (the fleet row) with headers below ``out_dir`` (a new run
     folder by default), and returns the comparison table.
     """
-    hist = history.device_history(scored_slice(spark, data_dir, days, as_of))
+    if model_dir:
+        rows = filter_devices(valid_slice(spark, data_dir, SLICE_COLUMNS, days=days, as_of=as_of), devices)
+        scored = score_window(rows, FaultModel.load(model_dir))
+    else:
+        scored = filter_devices(scored_slice(spark, data_dir, days, as_of), devices)
+    hist = cut_lineage(history.device_history(scored))
     ranks = history.device_ranking(hist).select("device_id", "rank")
     comparison = hist.join(ranks, "device_id").withColumn(
         "chronic", F.col("avg_fault_probability") > F.lit(0.5)

@@ -20,6 +20,7 @@ from faultscope.operators import metrics, model, sampling, selection, smote
 from faultscope.plans.common import AS_OF, valid_slice
 from faultscope.schema import SENSORS
 from faultscope.session import cut_lineage, run_folder
+from faultscope.sources.tables import table_path
 
 TRAIN_DAYS = 7.0
 SLICE_COLUMNS = ["reading_id", "f_device", "f_time", "f_err_code", "f_run_signal", "f_alarm", *SENSORS]
@@ -248,8 +249,13 @@ def train_model(
 
 
 def trained_model(spark: SparkSession, data_dir: str, as_of=AS_OF, **kwargs) -> dict:
-    """The model of :func:`train_model` for these inputs, trained once per process."""
-    key = (os.path.abspath(data_dir), str(as_of), json.dumps(kwargs, sort_keys=True, default=str))
+    """The model of :func:`train_model` for these inputs, trained once per process and state of the readings.
+
+    Files added to the readings or written anew lead to another training.
+    """
+    stored = spark.read.parquet(table_path(data_dir, "readings"))
+    state = stored.agg(F.count("*"), F.max("_metadata.file_modification_time")).first()
+    key = (data_dir, *map(str, state), str(as_of), json.dumps(kwargs, sort_keys=True, default=str))
     if key not in _TRAINED:
         _TRAINED[key] = train_model(spark, data_dir, as_of, **kwargs)
     return _TRAINED[key]
