@@ -87,7 +87,9 @@ def ingest_readings(raw: DataFrame, clean_path: str, quarantine_path: str) -> Da
     its time, hence its date partition, so the upsert only compares the
     reading ids of the dates present in this batch (partition pruning), never
     the whole history. Rerunning on the same input, or on input with added
-    rows, writes no ``reading_id`` twice. Returns the clean table.
+    rows, writes no ``reading_id`` twice. Rows are brought together by date
+    before writing, large dates in several tasks, so a batch adds few files to
+    each date. Returns the clean table.
     """
     spark = raw.sparkSession
     cols = [f.name for f in READINGS_SCHEMA.fields]
@@ -97,7 +99,7 @@ def ingest_readings(raw: DataFrame, clean_path: str, quarantine_path: str) -> Da
         batch_dates = batch.select("event_date").distinct()
         seen = existing.join(batch_dates, "event_date", "left_semi").select("event_date", "reading_id")
         batch = batch.join(seen, ["event_date", "reading_id"], "left_anti")
-    batch.select(*cols, "event_date").write.mode("append").partitionBy("event_date").parquet(clean_path)
+    batch.select(*cols, "event_date").hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(clean_path)
 
     bad = quarantine(raw)
     bad_schema = T.StructType(READINGS_SCHEMA.fields + [T.StructField("reason", T.StringType())])

@@ -52,16 +52,22 @@ def read_readings_jdbc(
     table: str,
     properties: dict,
     partition_column: str = "reading_id",
-    lower_bound: int = 0,
-    upper_bound: int = 1 << 40,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
     num_partitions: int = 64,
 ) -> DataFrame:
     """Read readings from a database table in parallel, through the declared schema.
 
     The table is split into ``num_partitions`` ranges of ``partition_column``
     read by separate tasks; filters and column selections applied to the
-    result are pushed into each range's SQL by the JDBC source.
+    result are pushed into each range's SQL by the JDBC source. Bounds that
+    are not given are the column's smallest and largest value, read first.
     """
+    if lower_bound is None or upper_bound is None:
+        asked = f"(SELECT MIN({partition_column}) AS low, MAX({partition_column}) AS high FROM {table}) bounds"
+        low, high = spark.read.jdbc(url, asked, properties=properties).first()
+        lower_bound = (low or 0) if lower_bound is None else lower_bound
+        upper_bound = (high or 0) + 1 if upper_bound is None else upper_bound
     df = spark.read.jdbc(
         url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
         numPartitions=num_partitions, properties=properties,

@@ -76,6 +76,8 @@ def _fold(cooldown_us: int, escalation: float, always_alert: float | None = None
                 keep[i] = True
                 last_emit, last_p = int(ticks[i]), float(probs[i])
         state.update((last_taken, last_emit, last_p))
+        if not keep.any():
+            return
         out = batch.loc[keep]
         yield pd.DataFrame(
             {
