@@ -1,9 +1,9 @@
 """Benchmark decontamination by templates.
 
 Numbers, names and units in a text are replaced with typed placeholders, so a question keeps its
-template when its figures or people are exchanged. Windows of template words are joined by hash with
-those of the benchmark items. Where placeholders hide other values than the item's, the values must
-replace each other consistently all over the match.
+template when its figures or people are exchanged. Windows of words and of template words are joined by
+hash with those of the benchmark items. Where placeholders hide other values than the item's, the values
+must replace each other consistently all over the match.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ UNITS = ["mm", "cm", "m", "km", "g", "kg", "t", "ml", "l", "s", "min", "h", "kmh
          "liters", "litres", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "percent", "dollars", "euros",
          "cents"]
 WINDOW = 8
-STEP = 4
-# A window needs this many words that are no placeholders, or lists of names and figures would match.
+# A window matches by its template with this many words that are no placeholders, or lists of names and figures
+# would match. With fewer, it matches by its words.
 LITERALS = 5
 # Tables of short rows (benchmark windows, IDs with a hit) are broadcast up to this many rows and shuffled beyond.
 BROADCAST_ROWS = 1_000_000
@@ -49,15 +49,16 @@ def with_template(texts: DataFrame) -> DataFrame:
             .withColumn("template", F.transform("bare", typed)))
 
 
-def with_windows(texts: DataFrame, step: int) -> DataFrame:
-    """One row for every ``step``-th window of the template, with ``window`` (at, hash); ``at`` counts words from 1.
+def with_windows(texts: DataFrame) -> DataFrame:
+    """One row for every window, with its place ``at``, counted in words from 1, and ``hashes`` (template, bare).
 
-    Short templates give no rows by a NULL array: a filter on their length would be moved below the
+    Short texts give no rows by a NULL array: a filter on their length would be moved below the
     template and compute it again for every word.
     """
-    windows = F.transform(F.sequence(F.lit(1), F.size("template") - WINDOW + 1, F.lit(step)),
-                         lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice("template", at, WINDOW)).alias("hash")))
-    return texts.withColumn("window", F.explode(F.when(F.size("template") >= WINDOW, windows)))
+    places = F.sequence(F.lit(1), F.size("template") - WINDOW + 1)
+    part = lambda name: F.xxhash64(F.slice(name, F.col("at"), WINDOW)).alias(name)
+    return (texts.withColumn("at", F.explode(F.when(F.size("template") >= WINDOW, places)))
+            .withColumn("hashes", F.struct(part("template"), part("bare"))))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -65,18 +66,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """(doc, version, item, windows): the benchmark items found in each document.
 
     ``version`` is the text's hash, so rows that repeat an ID are told apart by their text and equal rows are found
-    once. Documents are searched at every fourth word, which finds every shared passage of 11 words or more. Texts
-    of fewer than eight words, empty and NULL ones match nothing.
+    once. Documents are searched at every word, which finds every shared passage of eight words or more, wherever it
+    stands. Texts of fewer than eight words, empty and NULL ones match nothing.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("content"))
     items = with_template(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("content")))
-    literal = F.size(F.filter(F.slice("template", F.col("window.at"), WINDOW), lambda word: ~word.startswith("<")))
-    asked = cut_lineage(with_windows(items, 1).filter(literal >= LITERALS).select(
-        "item", F.col("window.at").alias("item_at"), F.col("window.hash").alias("hash"),
-        F.slice("bare", F.col("window.at"), WINDOW).alias("item_words")))
+    literal = F.size(F.filter(F.slice("template", F.col("at"), WINDOW), lambda word: ~word.startswith("<")))
+    both = F.array_distinct(F.array("hashes.template", "hashes.bare"))
+    asked = cut_lineage(with_windows(items).select(
+        "item", F.col("at").alias("item_at"), F.slice("bare", F.col("at"), WINDOW).alias("item_words"),
+        F.explode(F.when(literal >= LITERALS, both).otherwise(F.array("hashes.bare"))).alias("hash")))
     small = asked.count() <= BROADCAST_ROWS
-    found = with_windows(with_template(texts).select("doc", "version", "template"), STEP).select(
-        "doc", "version", F.col("window.at").alias("at"), F.col("window.hash").alias("hash"))
+    found = with_windows(with_template(texts).select("doc", "version", "bare", "template")).select(
+        "doc", "version", "at", F.explode(both).alias("hash"))
     hits = cut_lineage(found.join(F.broadcast(asked) if small else asked, "hash").drop("hash"))
 
     # The values behind the placeholders are read again from the few texts with a hit.

@@ -87,6 +87,17 @@ def test_benchmark_passages_are_found_with_other_figures(spark):
     assert sorted(r["doc_id"] for r in contamination.remove_leaks(docs, benchmark).collect()) == [1, 3, 4, 5, 6]
 
 
+def test_benchmark_passages_are_found_wherever_they_stand(spark):
+    """Short questions and those that are mostly figures and names, after any number of other words."""
+    items = ["Anna buys 3 kg of rice for 12 dollars and Ben buys 5 kg of beans for 20 dollars.",
+             "which river flows through the old town of ours", "compare 12 kg 15 kg 18 kg 21 kg"]
+    rows = [(10 * i + k, "so " * k + item + " he said") for i, item in enumerate(items) for k in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc"], r["item"]) for r in contamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(doc, doc // 10) for doc, _ in rows}
+
+
 def test_personal_data_matches_plain_patterns(spark):
     """All addresses and numbers are made up for the test."""
     texts = ["é mail a.b@c.example.com_x@d.org, +1 (555) 010-9999 call", "4111 1111 1111 1111 and 4111111111111112", "1.2.3.4.5.6.7.8 300.1.1.1",
