@@ -2,8 +2,9 @@
 
 Numbers, names and units in a text are replaced with typed placeholders, so a question keeps its
 template when its figures or people are exchanged. Windows of words and of template words are joined by
-hash with those of the benchmark items. Where placeholders hide other values than the item's, the values
-must replace each other consistently all over the match.
+hash with those of the benchmark items. Windows with the item's own words count as they are. Where
+placeholders hide other values than the item's, the values must replace each other consistently over all
+such windows of the match.
 """
 
 from __future__ import annotations
@@ -89,10 +90,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     matched = matched.select(F.col("doc").alias("hit_doc"), F.col("version").alias("hit_version"), "bare", "template")
     pairs = F.arrays_zip(F.slice("template", F.col("at"), WINDOW).alias("kind"), F.col("item_words").alias("ours"),
                          F.slice("bare", F.col("at"), WINDOW).alias("theirs"))
+    # Windows with the item's own words have no slots to compare.
+    equal = F.slice("bare", F.col("at"), WINDOW) == F.col("item_words")
     slots = hits.join(matched, same).select("doc", "version", "item", (F.col("at") - F.col("item_at")).alias("shift"), "at",
-                                            F.explode_outer(F.filter(pairs, lambda p: p["kind"].startswith("<"))).alias("slot"))
-    # Within one alignment of text and item, a value of the item always becomes the same value.
-    alignment = ["doc", "version", "item", "shift"]
+                                            equal.alias("equal"), F.explode_outer(F.filter(
+                                                pairs, lambda p: ~equal & p["kind"].startswith("<"))).alias("slot"))
+    # Among the other windows of one alignment of text and item, a value of the item always becomes the same value.
+    alignment = ["doc", "version", "item", "shift", "equal"]
     values = slots.groupBy(*alignment, "slot.kind", "slot.ours").agg(
         F.min("slot.theirs").alias("least"), F.max("slot.theirs").alias("most"), F.collect_set("at").alias("windows"))
     return (values.groupBy(*alignment).agg(F.bool_and(F.col("least").eqNullSafe(F.col("most"))).alias("consistent"),

@@ -78,12 +78,14 @@ def test_benchmark_passages_are_found_with_other_figures(spark):
     item = ("A train leaves the station with 40 passengers and travels 120 km before Anna counts the 40 people that remain "
             "inside the last coach")
     consistent = item.replace("40", "55").replace("Anna", "Boris").replace("120 km", "300 miles")
-    mixed = item.replace("40", "55", 1)
-    rows = [(1, f"Some words before. {item} and after."), (2, f"so {consistent} then"), (3, mixed), (4, PROSE), (5, None), (6, ""), (1, PROSE)]
+    mixed = consistent.replace("55", "56", 1)
+    partly = item.replace("40", "55", 1)
+    rows = [(1, f"Some words before. {item} and after."), (2, f"so {consistent} then"), (3, mixed), (4, PROSE), (5, None), (6, ""),
+            (1, PROSE), (7, partly)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
     found = {r["doc"] for r in contamination.find_leaks(docs, benchmark).collect()}
-    assert found == {1, 2}
+    assert found == {1, 2, 7}
     assert sorted(r["doc_id"] for r in contamination.remove_leaks(docs, benchmark).collect()) == [1, 3, 4, 5, 6]
 
 
