@@ -1,7 +1,8 @@
 """Removal of repeated passages by overlapping windows of three lines.
 
-Every three consecutive lines of every document are hashed. A window that occurs more than once
-keeps its first occurrence; the lines that later occurrences cover are merged and removed.
+Every three consecutive lines of every document are hashed, and a shorter document as a whole. A window
+that occurs more than once keeps its first occurrence; the lines that later occurrences cover are merged
+and removed.
 """
 
 from __future__ import annotations
@@ -15,21 +16,23 @@ WINDOW = 3
 
 
 def line_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(a, b, at): each window's 128-bit hash and its place (document, text hash, first line).
+    """(a, b, at): each window's 128-bit hash and its place (document, text hash, first and last line).
 
-    White space around lines does not count. Windows of blank lines only are left out, and texts of
-    fewer than three lines have none.
+    White space around lines does not count. Windows of blank lines only are left out. A text of fewer
+    than three lines is one window.
     """
     lines = F.transform(F.split(text_col, "\n"), lambda line: F.btrim(line, F.lit(" \t\r\x0b\x0c")))
     hashed = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.transform(
-        lines, lambda line: F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"),
-                                     (line != "").alias("filled"))).alias("lines"))
-    shifted = [F.slice("lines", i + 1, F.greatest(F.size("lines") - WINDOW + 1, F.lit(0))) for i in range(WINDOW)]
-    windows = hashed.select("doc", "version", F.posexplode(F.arrays_zip(*[x.alias(f"l{i}") for i, x in enumerate(shifted)]))
-                            .alias("line", "w"))
+        lines, lambda line, i: F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"),
+                                        (line != "").alias("filled"), i.alias("line"))).alias("lines"))
+    count = F.greatest(F.size("lines") - WINDOW + 1, F.least(F.size("lines"), F.lit(1)))
+    # In a short text's window, the lines it lacks are NULL.
+    shifted = [F.slice("lines", i + 1, count) for i in range(WINDOW)]
+    windows = hashed.select("doc", "version", F.explode(F.arrays_zip(*[x.alias(f"l{i}") for i, x in enumerate(shifted)])).alias("w"))
     part = lambda name: [F.col(f"w.l{i}.{name}") for i in range(WINDOW)]
     return windows.filter(part("filled")[0] | part("filled")[1] | part("filled")[2]).select(
-        F.xxhash64(*part("a")).alias("a"), F.xxhash64(*part("b")).alias("b"), F.struct("doc", "version", "line").alias("at"))
+        F.xxhash64(*part("a")).alias("a"), F.xxhash64(*part("b")).alias("b"),
+        F.struct("doc", "version", part("line")[0].alias("line"), F.coalesce(*part("line")[::-1]).alias("last")).alias("at"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -47,7 +50,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeated = (windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("at").alias("kept"))
                 .filter(F.col("n") > 1).drop("n"))
     later = windows.join(repeated, ["a", "b"]).filter(F.col("at") != F.col("kept"))
-    removed = (later.select("at.doc", "at.version", F.explode(F.sequence(F.col("at.line"), F.col("at.line") + WINDOW - 1)).alias("line"))
+    removed = (later.select("at.doc", "at.version", F.explode(F.sequence("at.line", "at.last")).alias("line"))
                .groupBy("doc", "version").agg(F.collect_set("line").alias(covered))
                .withColumnsRenamed({"doc": doc, "version": version}))
     matched = docs.join(removed, F.col(id_col).eqNullSafe(F.col(doc)) & (F.xxhash64(text_col) == F.col(version)), "left")

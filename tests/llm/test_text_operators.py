@@ -31,7 +31,17 @@ def test_repeated_lines_go_from_later_places(docs):
     found = line_dedup.remove_repeated_lines(docs)
     assert found.count() == docs.count()
     texts = by_id(found, "text")
-    assert texts[8] == "a\nb\nc\nd" and texts[9] == "x\ny" and texts[10] == "" and texts[3] is None and texts[0] == PROSE
+    assert texts[8] == "a\nb\nc\nd" and texts[9] == "x\ny" and texts[10] == "" and texts[3] is None
+    # The first copy of a single line is the one without an ID.
+    assert texts[0] == texts[1] == "" and texts[2] == PROSE + " today" and texts[6] == "Un"
+    assert found.filter("doc_id is null").first()["text"] == PROSE
+
+
+def test_copies_of_short_texts_go(spark):
+    texts = [PROSE, f"{PROSE}\nagain", f" {PROSE}", f"{PROSE}\nagain", f"{PROSE}\nonce more"]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert by_id(found, "text") == {0: PROSE, 1: texts[1], 2: "", 3: "", 4: texts[4]}
+    assert by_id(found, "n_removed") == {0: 0, 1: 0, 2: 1, 3: 2, 4: 0}
 
 
 def test_similar_documents_match_direct_sets(docs):
