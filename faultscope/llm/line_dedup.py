@@ -1,8 +1,8 @@
 """Removal of repeated passages by overlapping windows of three lines.
 
-Every three consecutive lines of every document are hashed, and a shorter document as a whole. A window
-that occurs more than once keeps its first occurrence; the lines that later occurrences cover are merged
-and removed.
+Every three consecutive lines of every document are hashed, and a shorter document as a whole. Blank lines
+do not count. A window that occurs more than once keeps its first occurrence; the lines that later
+occurrences cover, blank ones between them included, are merged and removed.
 """
 
 from __future__ import annotations
@@ -18,19 +18,20 @@ WINDOW = 3
 def line_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(a, b, at): each window's 128-bit hash and its place (document, text hash, first and last line).
 
-    White space around lines does not count. Windows of blank lines only are left out. A text of fewer
-    than three lines is one window.
+    White space around lines and blank lines do not count, so a heading between blank lines is no passage. A
+    text of fewer than three other lines is one window.
     """
     lines = F.transform(F.split(text_col, "\n"), lambda line: F.btrim(line, F.lit(" \t\r\x0b\x0c")))
+    placed = F.filter(F.transform(lines, lambda line, i: F.struct(line.alias("text"), i.alias("line"))), lambda x: x["text"] != "")
     hashed = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.transform(
-        lines, lambda line, i: F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"),
-                                        (line != "").alias("filled"), i.alias("line"))).alias("lines"))
+        placed, lambda x: F.struct(F.xxhash64(x["text"]).alias("a"), F.xxhash64(F.lit(1), x["text"]).alias("b"), x["line"].alias("line"))
+    ).alias("lines"))
     count = F.greatest(F.size("lines") - WINDOW + 1, F.least(F.size("lines"), F.lit(1)))
     # In a short text's window, the lines it lacks are NULL.
     shifted = [F.slice("lines", i + 1, count) for i in range(WINDOW)]
     windows = hashed.select("doc", "version", F.explode(F.arrays_zip(*[x.alias(f"l{i}") for i, x in enumerate(shifted)])).alias("w"))
     part = lambda name: [F.col(f"w.l{i}.{name}") for i in range(WINDOW)]
-    return windows.filter(part("filled")[0] | part("filled")[1] | part("filled")[2]).select(
+    return windows.select(
         F.xxhash64(*part("a")).alias("a"), F.xxhash64(*part("b")).alias("b"),
         F.struct("doc", "version", part("line")[0].alias("line"), F.coalesce(*part("line")[::-1]).alias("last")).alias("at"))
 
@@ -39,9 +40,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` without later occurrences of repeated windows, with ``n_lines`` and ``n_removed`` (long) added.
 
     Occurrences are ordered by document ID (NULL first) and line, so the first copy of a passage stays
-    whole unless an earlier passage covers part of it; every removed line has an equal line that stays.
+    whole unless an earlier passage covers part of it; every removed line but blank ones has an equal line that stays.
     Rows with the same ID and text are one document: each keeps or loses the same lines. A document
-    left without lines has an empty text. Texts without repeats, also NULL and empty ones, come back
+    left with blank lines at most has an empty text. Texts without repeats, also NULL and empty ones, come back
     unchanged. Columns of ``docs`` named like the two counts are replaced.
     """
     docs = docs.drop(*({"n_lines", "n_removed"} - {id_col, text_col}))
@@ -56,6 +57,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     matched = docs.join(removed, F.col(id_col).eqNullSafe(F.col(doc)) & (F.xxhash64(text_col) == F.col(version)), "left")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(covered))
     kept = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
+    kept = F.when(kept.rlike(r"[^ \t\r\n\x0b\x0c]"), kept).otherwise("")
     return matched.withColumn(lines, F.split(text_col, "\n")).withColumns({
         "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
         "n_removed": F.coalesce(F.array_size(covered), F.lit(0)).cast("long"),

@@ -44,6 +44,13 @@ def test_copies_of_short_texts_go(spark):
     assert by_id(found, "n_removed") == {0: 0, 1: 0, 2: 1, 3: 2, 4: 0}
 
 
+def test_blank_lines_make_no_passages(spark):
+    texts = ["one\n\nReferences\n\ntwo\n\nthree", "four\n\nReferences\n\nfive\n\nsix", "new\nReferences\n\n\ntwo\nthree\nend",
+             "\n\none\nReferences\ntwo\nthree\n\n"]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert by_id(found, "text") == {0: texts[0], 1: texts[1], 2: "new\nend", 3: ""}
+
+
 def test_similar_documents_match_direct_sets(docs):
     found = similar_documents.similar_documents(docs)
     assert found.count() == docs.count()
