@@ -22,14 +22,17 @@ from faultscope.llm.common import read_table
 from faultscope.llm.generated_pages import generated_page
 
 # Elements whose content is never text of the page.
-HIDDEN = "script|style|template|noscript|svg|head|iframe|object|textarea|select"
+HIDDEN = "script|style|template|noscript|svg|iframe|object|textarea|select"
+ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
 # Elements without content, and elements that only mark text inside a block.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
              "sub sup time tt u var".split())
+# A hidden element written as <svg/> is empty. An open title ends with the head, whose own end tag may be left out.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL | re.IGNORECASE)
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>]){ATTRIBUTES}>(?:(?<=/>)|.*?(?:</\1\s*>|\Z))"
+    rf"|<title(?=[\s/>]){ATTRIBUTES}>(?:(?<=/>)|.*?(?:</title\s*>|(?=</head\s*>|<body[\s>])|\Z))"
+    rf"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})>", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 PART = re.compile(r"[a-z]+")
 
@@ -68,7 +71,7 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
         if token[2]:
             if name in names:
                 del stack[len(names) - 1 - names[::-1].index(name) :]
-        elif name != "hr":
+        elif name not in ("hr", "head"):
             # A paragraph or list item ends where the next one starts.
             if name in ("p", "li", "tr", "td", "dd", "dt", "option") and names[-1:] == [name]:
                 stack.pop()

@@ -190,6 +190,14 @@ def test_main_text_of_pages(spark):
     assert found[2] == found[3] == found[4] == ""
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>t</title><meta charset=utf-8><script>var a = '<p>'</script><body>", "<head><title>t</title><link href=a>",
+    "<head><title>t</head><body>", "<head><title/></head><body>", "<head><style>p {}</style></head><body><svg class='x'/>",
+    "<body><svg><path d='M0'/></svg>", "<body><svg-icon></svg-icon>"])
+def test_hidden_elements_end_before_the_text(start):
+    assert [text for text, _, _ in page_text.blocks(f"{start}<p>One.</p><svg><text>no</text></svg><p>Two.</p>")] == ["One.", "Two."]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert line_dedup.remove_repeated_lines(none).count() == 0
