@@ -132,6 +132,16 @@ def test_personal_data_matches_plain_patterns(spark):
     assert kinds(0)["phone"] == 1 and kinds(1) == {"card": 1} and kinds(3)["iban"] == 1 and kinds(4) == {"ssn": 1} and not found[5] and not found[8]
 
 
+def test_account_numbers_end_before_other_words(spark):
+    """The account numbers are published examples, the texts are made up for the test."""
+    numbers = ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947",
+               "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    ends = ["", ".", " BIC WESTGB2L", " 2024", " The rest", " A", "\nDE"]
+    frame = spark.createDataFrame(list(enumerate(f"to {n}{end}" for n in numbers for end in ends)), "doc_id long, text string")
+    found = by_id(personal_data.find_personal_data(frame), "findings")
+    assert [[f["value"] for f in found[i] if f["kind"] == "iban"] for i in range(len(found))] == [[n] for n in numbers for _ in ends]
+
+
 def test_token_counts_match_the_library(docs):
     from tokenizers import Tokenizer
 
