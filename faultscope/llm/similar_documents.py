@@ -212,17 +212,20 @@ def shared_groups(found: DataFrame, rows_per_group: int, rows_per_bucket: int) -
     """(bucket, group, node): the classes that share a rare shingle, once for every distinct set of classes.
 
     A group of more than ``rows_per_group`` classes is cut into cells; every pair of cells then forms a group,
-    so all pairs still meet and no task holds more than two cells of a group.
+    so all pairs still meet and no task holds more than two cells of a group. Sets are told apart by their size and
+    two sums of 40-bit hashes, which cannot overflow.
     """
     rare = found.select("node", F.explode("rare").alias("key"))
     sharing = Window.partitionBy("key")
     counted = rare.select("node", "key", F.count("*").over(sharing).alias("members"),
                           F.sum(F.shiftright(F.xxhash64("node"), 24)).over(sharing).alias("mark"),
+                          F.sum(F.shiftright(F.xxhash64(F.lit(1), "node"), 24)).over(sharing).alias("second_mark"),
                           (F.min("node").over(sharing) != F.max("node").over(sharing)).alias("shared")).filter("shared")
-    kept = counted.groupBy("members", "mark").agg(F.min("key").alias("key"))
+    same = ["members", "mark", "second_mark"]
+    kept = counted.groupBy(*same).agg(F.min("key").alias("key"))
     cells = F.ceil(F.col("members") / rows_per_group).cast("int")
     own = F.pmod(F.xxhash64("node"), cells).cast("int")
-    met = cut_lineage(counted.join(kept, ["members", "mark", "key"]).select(
+    met = cut_lineage(counted.join(kept, [*same, "key"]).select(
         "node", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), cells - 1)).alias("other")).distinct())
     buckets = max(1, math.ceil(met.count() / rows_per_bucket))
     group = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))

@@ -72,6 +72,19 @@ def test_small_groups_are_cut_into_cells_without_losing_links(spark):
     assert set(by_id(found, "component_id").values()) == {0}
 
 
+def test_groups_with_equal_hash_sums_are_both_kept(spark):
+    """Two pairs of classes are sought whose 40-bit hashes have the same sum."""
+    marks = np.array([r[0] for r in spark.range(6_000).select(F.shiftright(F.xxhash64("id"), 24)).collect()])
+    a, b = np.triu_indices(len(marks), 1)
+    sums = marks[a] + marks[b]
+    order = np.argsort(sums)
+    first = np.flatnonzero(np.diff(sums[order]) == 0)[0]
+    pairs = [{int(a[i]), int(b[i])} for i in order[first : first + 2]]
+    found = spark.createDataFrame([(node, [key]) for key, pair in enumerate(pairs) for node in pair], "node long, rare array<long>")
+    groups = similar_documents.shared_groups(found, 20_000, 50_000).groupBy("group").agg(F.collect_set("node").alias("nodes")).collect()
+    assert sorted(sorted(r["nodes"]) for r in groups) == sorted(sorted(pair) for pair in pairs)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, f"s{i % 4}" if i % 5 else None, 20 + i % 37) for i in range(2_000)]
     frame = spark.createDataFrame(rows, "doc_id long, source string, n long")
