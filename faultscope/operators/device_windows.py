@@ -2,43 +2,24 @@
 
 Rolling statistics, changes and forward fills need each device's readings in
 order. A plain ``Window.partitionBy(device)`` sends a whole device to one
-task, and one device may hold a third of all readings. Here every device is
-cut into *segments*: contiguous ranges of its order key that hold about
-equally many rows, at most ``rows_per_segment`` each up to ``CUTS`` segments.
-The cut points are quantiles of the device's own order key, so bursts and
-readings of broken clocks do no harm. Rows are dealt out by (device, segment)
-before the windows run, so a hot device spreads over many tasks. What a
-segment cannot see -- the last few rows and the last non-null values before
-its start -- comes from a per-segment summary table, which holds at most
-``depth`` rows per segment and is joined back only onto the first rows of
-each segment. The results are exact: identical to one window per device.
-
-Plan shape: one aggregation of per-device quantiles (partial, map-side), one
-shuffle of the rows by (device, segment) with one sort for the window, a
-second (descending) sort over the rows of multi-segment devices only for
-their segment tails, and a join with the per-segment summary table, which is
-small (one row per segment) and broadcast when it measures small.
+task, and one device may hold a third of all readings. Rows are therefore
+counted per device first. Devices of up to ``rows_per_segment`` rows, as a rule
+all of them, get that plain window. The rows of larger devices are dealt into
+*segments*: ranges of (device, time, ID) of about equal size, as many as their
+rows need, stored once in the checkpoint folder so that every use sees the same
+ranges. What a segment cannot see -- the last few rows and the last non-null
+values before its start -- comes from a summary table with one row per segment.
+The results are exact: identical to one window per device.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-DEFAULT_ROWS_PER_SEGMENT = 2_000_000
-
-# Most segments of one device; its cut points are that many quantiles.
-CUTS = 128
-
-_EPOCH_TEXT = "1970-01-01 00:00:00"
+from faultscope.operators.metrics import in_ranges
 
-
-def _order_value(df: DataFrame, col: str) -> Column:
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), F.col(col).cast("timestamp_ntz")).cast("double")
-    return F.col(col).cast("double")
+DEFAULT_ROWS_PER_SEGMENT = 2_000_000
 
 
 def lag_name(col: str, k: int) -> str:
@@ -59,6 +40,7 @@ def with_device_sequence(
     fill_cols: list[str] = (),
     seq_col: str | None = None,
     rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add, per ``key`` in ``(order, tiebreak)`` order, exact look-back columns.
 
@@ -68,44 +50,47 @@ def with_device_sequence(
       value at or before the row, NULL if there is none.
     * ``seq_col`` (optional): the row's 1-based position within its key.
 
-    Rows with a NULL ``order`` value are not supported; filter them first.
+    ``counted`` may name a table with at least the same rows per key that is
+    cheaper to count than ``df``. Rows with a NULL ``order`` value are not
+    supported; filter them first.
     """
     lag_cols, fill_cols = list(lag_cols), list(fill_cols)
-    ordv = _order_value(df, order)
-    base = df.withColumn("__ord", ordv)
-
-    bounds = (
-        base.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__n"),
-             F.percentile_approx("__ord", [i / CUTS for i in range(1, CUTS)], 10 * CUTS).alias("__quantiles"))
-        .withColumn("__nseg", F.least(F.lit(CUTS), F.ceil(F.col("__n") / F.lit(rows_per_segment))).cast("int"))
-        .select(key, "__nseg", F.transform(
-            F.when(F.col("__nseg") > 1, F.sequence(F.lit(1), F.col("__nseg") - 1)).otherwise(F.array().cast("array<int>")),
-            lambda i: F.get("__quantiles", (F.ceil(i * CUTS / F.col("__nseg")) - 1).cast("int"))).alias("__cuts"))
+    sizes = (df if counted is None else counted).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    # At most one key for every ``rows_per_segment`` rows.
+    large = sizes.filter(F.col("__n") > rows_per_segment).collect()
+    if not large:
+        return _in_windows(df, [key], order, tiebreak, lag_cols, depth, fill_cols, seq_col)
+    keys = F.broadcast(df.sparkSession.createDataFrame(large, sizes.schema).select(key))
+    rest = _in_windows(df.join(keys, key, "left_anti"), [key], order, tiebreak, lag_cols, depth, fill_cols, seq_col)
+    # Ranges come from a sample, so they are planned a third smaller than allowed.
+    segments = -(-3 * sum(row["__n"] for row in large) // (2 * rows_per_segment))
+    rows = in_ranges(df.join(keys, key, "left_semi"), [key, order, tiebreak], "__seg", segments)
+    return rest.unionByName(_in_segments(rows, key, order, tiebreak, lag_cols, depth, fill_cols, seq_col))
+
+
+def _in_windows(df, keys, order, tiebreak, lag_cols, depth, fill_cols, seq_col) -> DataFrame:
+    """The look-back columns within each group of ``keys``, which one task sorts."""
+    w = Window.partitionBy(*keys).orderBy(order, tiebreak)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.select(
+        "*",
+        *[F.lag(c, k).over(w).alias(lag_name(c, k)) for c in lag_cols for k in range(1, depth + 1)],
+        *[F.last(c, ignorenulls=True).over(upto).alias(fill_name(c)) for c in fill_cols],
+        *([F.row_number().over(w).cast("long").alias(seq_col)] if seq_col else []),
     )
-    # Equal order values share a segment: the number of cut points below them.
-    seg = F.when(F.col("__nseg") > 1, F.size(F.filter("__cuts", lambda cut: cut < F.col("__ord")))).otherwise(0).cast("long")
-    rows = base.join(bounds, key).withColumn("__seg", seg).drop("__cuts").repartition(F.col(key), F.col("__seg"))
 
-    w = Window.partitionBy(key, "__seg").orderBy("__ord", tiebreak)
-    w_upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    exprs = [F.row_number().over(w).alias("__rn")]
-    for c in lag_cols:
-        for k in range(1, depth + 1):
-            exprs.append(F.lag(c, k).over(w).alias(lag_name(c, k)))
-    for c in fill_cols:
-        exprs.append(F.last(c, ignorenulls=True).over(w_upto).alias(fill_name(c)))
-    win = rows.select("*", *exprs)
-
-    # Segment summaries, for multi-segment keys only: the last `depth` rows,
-    # the row count and the last non-null fill values of every segment. One
-    # descending window over those keys' rows; at most `depth` rows per
-    # segment survive into the aggregation.
-    multi_rows = rows.filter(F.col("__nseg") > 1)
-    w_desc = Window.partitionBy(key, "__seg").orderBy(F.col("__ord").desc(), F.col(tiebreak).desc())
+
+def _in_segments(rows, key, order, tiebreak, lag_cols, depth, fill_cols, seq_col) -> DataFrame:
+    """The same columns for rows dealt into segments (column ``__seg``): windows per segment, then mended edges."""
+    win = _in_windows(rows, [key, "__seg"], order, tiebreak, lag_cols, depth, fill_cols, "__rn")
+
+    # Segment summaries: the last `depth` rows, the row count and the last
+    # non-null fill values of every segment; at most `depth` rows per segment
+    # survive into the aggregation.
+    w_desc = Window.partitionBy(key, "__seg").orderBy(F.col(order).desc(), F.col(tiebreak).desc())
     w_desc_all = w_desc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tail_struct = F.struct(*dict.fromkeys(["__ord", tiebreak, *lag_cols]))
-    tw = multi_rows.select(
+    tail_struct = F.struct(*dict.fromkeys([order, tiebreak, *lag_cols]))
+    tw = rows.select(
         key, "__seg", tail_struct.alias("__row"),
         F.row_number().over(w_desc).alias("__rd"),
         F.count(F.lit(1)).over(w_desc_all).alias("__cnt"),
@@ -135,9 +120,8 @@ def with_device_sequence(
         F.slice("__halo_all", F.greatest(F.size("__halo_all") - F.lit(depth - 1), F.lit(1)), depth),
     ).drop("__halo_all")
 
-    # Repair the segment edges. The halo table has one row per segment of a
-    # multi-segment key; the optimizer broadcasts it when it is small, and
-    # otherwise the join reuses the window's (key, segment) partitioning.
+    # Repair the segment edges. The halo table has one row per segment; the optimizer broadcasts it when it
+    # is small, and otherwise the join reuses the window's (key, segment) partitioning.
     joined = win.join(halo, [key, "__seg"], "left")
     fixed = {}
     for c in lag_cols:
@@ -151,5 +135,4 @@ def with_device_sequence(
     out_cols = [fixed[c].alias(c) if c in fixed else F.col(c) for c in win.columns]
     if seq_col:
         out_cols.append((F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__rn")).cast("long").alias(seq_col))
-    helper_cols = ["__ord", "__nseg", "__seg", "__rn"]
-    return joined.select(*out_cols).drop(*helper_cols)
+    return joined.select(*out_cols).drop("__seg", "__rn")

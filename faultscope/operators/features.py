@@ -124,10 +124,8 @@ def engineer_features(
     profile = device_profile(rows, key)
     if exclude_infinite:
         profile = profile.filter(F.col("__has_inf") == 0)
-    rows = derived_features(rows.join(profile, key))
-
     seq = with_device_sequence(
-        rows,
+        derived_features(rows.join(profile, key)),
         key=key,
         order="f_time",
         tiebreak="reading_id",
@@ -135,6 +133,7 @@ def engineer_features(
         depth=ROLLING_ROWS - 1,
         fill_cols=["f_run_signal", "temp_amp_ratio", "efficiency"],
         rows_per_segment=rows_per_segment,
+        counted=rows,
     )
     seq = calendar_features(seq)
     seq = seq.withColumn(

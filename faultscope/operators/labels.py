@@ -96,8 +96,10 @@ def exact_quantiles(long_df: DataFrame, group: list[str], value: str = "value",
         F.first("__pos").alias("__pos"),
     )
     frac = F.col("__pos") - F.floor("__pos")
-    result = F.when(frac == 0, F.col("__vlo")).otherwise(
-        F.col("__vlo") + frac * (F.col("__vhi") - F.col("__vlo"))
+    # Next to an infinite value the difference has no use: equal neighbours and minus infinity stay as they are.
+    low = F.col("__vlo")
+    result = F.when((frac == 0) | (low == F.col("__vhi")) | (low == float("-inf")), low).otherwise(
+        low + frac * (F.col("__vhi") - low)
     )
     return picked.select(*group, result.alias("quantile"))
 
@@ -134,7 +136,8 @@ def _gt(c: Column, threshold) -> Column:
 
 
 def _lt(c: Column, threshold) -> Column:
-    return F.coalesce((c < F.lit(threshold)) & ~F.isnan(c), F.lit(False))
+    # NaN sorts above every number, so a NaN threshold would lie above each reading.
+    return F.coalesce((c < F.lit(threshold)) & ~F.isnan(c) & ~F.isnan(F.lit(threshold)), F.lit(False))
 
 
 def rule_columns(thresholds: dict, temp_change: str = "f_temp_change", amp_change: str = "f_amp_change") -> dict[str, Column]:

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from faultscope.session import cut_lineage
 
 
-def in_ranges(df: DataFrame, order: list, name: str) -> DataFrame:
+def in_ranges(df: DataFrame, order: list, name: str, ranges: int | None = None) -> DataFrame:
     """``df`` dealt into ranges of ``order``, with the range's number stored in column ``name``.
 
+    There are about ``ranges`` of them, by default as many as shuffle partitions.
+
     The rows are written with their number to the checkpoint folder. Plans that read the result more than
     once, each with its own columns, then agree on every row's range; ranges computed anew for each use
     would have other edges.
     """
-    return cut_lineage(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    return cut_lineage(dealt.withColumn(name, F.spark_partition_id()))
 
 
 def running_totals(df: DataFrame, order_cols: str | list[str], cols: list[str]) -> DataFrame:

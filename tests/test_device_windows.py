@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from faultscope.operators import device_windows
 from faultscope.operators.device_windows import with_device_sequence
+from faultscope.operators.metrics import in_ranges
 
 
 def _rows(seed):
@@ -51,3 +53,19 @@ def test_result_ignores_partitioning(spark):
     a = with_device_sequence(df.repartition(1), "f_device", "f_time", "reading_id", ["x"], 2, rows_per_segment=5)
     b = with_device_sequence(df.repartition(7), "f_device", "f_time", "reading_id", ["x"], 2, rows_per_segment=5)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_segments_follow_the_rows(spark, monkeypatch):
+    """One device gets as many segments as its rows need, none larger than allowed."""
+    dealt = []
+
+    def kept(*args):
+        dealt.append(in_ranges(*args))
+        return dealt[-1]
+
+    monkeypatch.setattr(device_windows, "in_ranges", kept)
+    df = spark.range(30_000).selectExpr("id reading_id", "'HOT' f_device", "timestamp_ntz'2026-12-01' + make_interval(0,0,0,0,0,0,id) f_time", "id x")
+    out = with_device_sequence(df, "f_device", "f_time", "reading_id", ["x"], 2, seq_col="seq", rows_per_segment=100)
+    assert out.filter("seq != x + 1 or x__lag1 != x - 1 or x__lag2 != x - 2 or (x > 1 and x__lag2 is null)").isEmpty()
+    sizes = [r["count"] for r in dealt[0].groupBy("__seg").count().collect()]
+    assert len(sizes) > 256 and max(sizes) <= 200

@@ -54,3 +54,18 @@ def test_class_balance_guards(spark):
     assert rows[1]["row_count"] == 4 and not rows[1]["trainable"] and not rows[0]["oversample_ok"]
     empty = lab.class_balance(df.filter(F.lit(False))).collect()
     assert sorted((r["is_fault"], r["row_count"], r["share"]) for r in empty) == [(0, 0, 0.0), (1, 0, 0.0)]
+
+
+def test_infinite_readings_leave_the_thresholds_usable(spark):
+    """One temperature of minus infinity among thirty made-up readings, and currents that are infinite."""
+    rows = [(i, "A", datetime(2024, 1, 1) + timedelta(hours=i), "0", "0", float("inf"),
+             float("-inf") if i == 7 else 30.0 + i, 1000.0) for i in range(30)]
+    changes = lab.with_changes(spark.createDataFrame(
+        rows, "reading_id long, f_device string, f_time timestamp_ntz, f_err_code string, f_alarm string, "
+              "f_amp double, f_temp double, f_rate double"))
+    t = lab.collect_thresholds(lab.label_thresholds(changes))
+    assert t["temp_q02"] == float("-inf") and t["temp_q98"] == pytest.approx(58.42) and t["amp_q98"] == float("inf")
+    labels = lab.fault_labels(changes, t)
+    assert [r["reading_id"] for r in labels.filter("by_level = 1").collect()] == [29]
+    nan = lab.fault_labels(changes, {**t, "temp_q02": float("nan"), "rate_q02": float("nan")})
+    assert nan.filter("by_level = 1").count() == 1

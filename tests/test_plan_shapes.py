@@ -1,8 +1,12 @@
 """Plan checks: filters reach the scan, and no job pairs rows without a join key."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from faultscope.operators.features import rolling_sensor_stats
 from faultscope.plans import loading, reports, training
+from faultscope.plans.common import valid_slice
+from faultscope.schema import SENSORS
 
 JOBS = {
     "filter_devices": loading.filter_devices,
@@ -48,7 +52,14 @@ def test_scan_reads_only_needed_columns(spark, sf):
     assert "f_name" not in plan and "received_at" not in plan
 
 
-def test_device_windows_are_keyed_by_segment(spark, sf):
-    plan = _plan(training.sensor_rolling_stats_full(spark, sf))
+def test_windows_of_large_devices_are_keyed_by_segment(spark, sf):
+    rows = valid_slice(spark, sf, ["reading_id", "f_device", "f_time", *SENSORS])
+    largest = rows.groupBy("f_device").count().agg(F.max("count")).first()[0]
+    plan = _plan(rolling_sensor_stats(rows, rows_per_segment=largest - 1))
     lag_windows = [line for line in plan.splitlines() if "Window [" in line and "lag(" in line]
-    assert lag_windows and all("__seg" in line for line in lag_windows)
+    assert len(lag_windows) == 2 and sum("__seg" in line for line in lag_windows) == 1
+
+
+def test_small_devices_get_one_plain_window(spark, sf):
+    plan = _plan(training.sensor_rolling_stats_full(spark, sf))
+    assert "__seg" not in plan and "Join" not in plan

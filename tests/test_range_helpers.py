@@ -73,7 +73,7 @@ def test_hot_device_is_dealt_out_by_segment(many_ranges):
     found = with_device_sequence(rows, "device", "t", "id", lag_cols=["x"], depth=2, seq_col="n", rows_per_segment=1_000)
     assert found.filter((F.col("n") != F.col("id") + 1) | (F.coalesce("x__lag2", F.col("x") - 2) != F.col("x") - 2)).count() == 0
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"hashpartitioning\(device#\d+, __seg#\d+L?, \d+\), REPARTITION_BY_COL", plan)
+    assert re.search(r"hashpartitioning\(device#\d+, __seg#\d+L?, \d+\)", plan)
 
 
 def test_unclosed_quote_is_text(spark):
