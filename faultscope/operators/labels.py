@@ -51,9 +51,10 @@ def with_changes(slice_df: DataFrame, rows_per_segment: int = DEFAULT_ROWS_PER_S
     )
 
 
-def _threshold_inputs(df: DataFrame) -> DataFrame:
+def _threshold_inputs(df: DataFrame, by: list[str] = ()) -> DataFrame:
     """Long form (metric, q, value) of the six threshold inputs; NULL and NaN values are skipped."""
     base = df.select(
+        *by,
         "f_temp", "f_amp", "f_rate",
         F.abs("f_temp_change").alias("abs_temp_change"),
         F.abs("f_amp_change").alias("abs_amp_change"),
@@ -63,8 +64,8 @@ def _threshold_inputs(df: DataFrame) -> DataFrame:
           for n, c, q in THRESHOLD_SPECS]
     )
     return (
-        base.select(F.explode(parts).alias("m"))
-        .select("m.metric", "m.q", "m.value")
+        base.select(*by, F.explode(parts).alias("m"))
+        .select(*by, "m.metric", "m.q", "m.value")
         .filter(F.col("value").isNotNull() & ~F.isnan("value"))
     )
 
@@ -104,16 +105,19 @@ def exact_quantiles(long_df: DataFrame, group: list[str], value: str = "value",
     return picked.select(*group, result.alias("quantile"))
 
 
-def _one_row(long_result: DataFrame, names: list[str], value: str) -> DataFrame:
-    return long_result.groupBy().agg(
+def _one_row(long_result: DataFrame, names: list[str], value: str, by: list[str] = ()) -> DataFrame:
+    return long_result.groupBy(*by).agg(
         *[F.max(F.when(F.col("metric") == n, F.col(value))).alias(n) for n in names]
     )
 
 
-def label_thresholds(with_change_df: DataFrame) -> DataFrame:
-    """One row with the six exact thresholds over a slice carrying ``f_temp_change`` and ``f_amp_change``."""
-    q = exact_quantiles(_threshold_inputs(with_change_df), ["metric"])
-    return _one_row(q, THRESHOLD_NAMES, "quantile")
+def label_thresholds(with_change_df: DataFrame, by: list[str] = ()) -> DataFrame:
+    """One row with the six exact thresholds over a slice carrying ``f_temp_change`` and ``f_amp_change``.
+
+    With ``by``, one row for each group of these columns, all from the same pass.
+    """
+    q = exact_quantiles(_threshold_inputs(with_change_df, by), [*by, "metric"])
+    return _one_row(q, THRESHOLD_NAMES, "quantile", by)
 
 
 def label_thresholds_approx(with_change_df: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -8,6 +8,7 @@ scored window only, as the model was trained on its own window.
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from faultscope.functions.records import prediction_label, prediction_record
 from faultscope.functions.scoring import as_datetime, ts_literal
 from faultscope.operators import alerts as al
 from faultscope.operators import features as feat
-from faultscope.operators import fleet, model, selection
+from faultscope.operators import fleet, model, outcomes, selection
 from faultscope.plans.common import AS_OF, all_rosters, valid_slice
 from faultscope.plans.training import SLICE_COLUMNS, trained_model
 from faultscope.schema import SENSORS
@@ -271,6 +272,80 @@ def monitor_windows(
     return tick_summaries(windows, _model(spark, data_dir, as_of, model_dir))
 
 
+def alert_outcomes(spark: SparkSession, data_dir: str, hours: int = 24, out_dir: str | None = None) -> DataFrame:
+    """Past alerts beside what the machines then reported: faults within a day of each alert, and the lead time.
+
+    Alerts are those of :func:`suppress_alerts`. The totals (alerts, confirmed alerts and their share) are exported as
+    CSV to ``totals`` below ``out_dir``, a new run folder by default.
+    """
+    reports = valid_slice(spark, data_dir, ["reading_id", "f_device", "f_time", "f_err_code", "f_alarm"])
+    found = cut_lineage(outcomes.alert_outcomes(suppress_alerts(spark, data_dir), reports.filter(outcomes.is_fault_report()), hours))
+    sinks.export_csv(outcomes.outcome_totals(found), os.path.join(out_dir or run_folder(spark, "alert-outcomes"), "totals"))
+    return found
+
+
+# Outputs of a catch-up run, each in a folder of its own.
+CATCH_UP_OUTPUTS = ("monitor_log", "alerts", "alert_log", "alert_state")
+
+
+def catch_up_runs(spark: SparkSession, out_dir: str) -> list:
+    """The completed catch-up runs below ``out_dir`` (number, run, as_of), oldest first; there is one for each call."""
+    commits = os.path.join(out_dir, "commits")
+    return spark.read.parquet(commits).orderBy("number").collect() if path_exists(spark, commits) else []
+
+
+def catch_up_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """One of ``CATCH_UP_OUTPUTS`` over all completed runs (the state: of the newest); None before the first one."""
+    runs = [os.path.join(out_dir, "runs", r["run"], name) for r in catch_up_runs(spark, out_dir)]
+    if not runs:
+        return None
+    return spark.read.text(runs) if name == "alert_log" else spark.read.parquet(*(runs[-1:] if name == "alert_state" else runs))
+
+
+def catch_up_monitoring(spark: SparkSession, data_dir: str, as_of=AS_OF, lookback_hours: float = 1.0, threshold: float = 0.8,
+                        cooldown_seconds: int = 3600, escalation: float = 1.2, out_dir: str | None = None,
+                        state: DataFrame | None = None, model_dir: str | None = None) -> DataFrame:
+    """Run every hourly monitoring pass up to ``as_of`` that the alert state does not cover; returns the new alerts.
+
+    All passes run in one job: the roster devices' readings are summarised per tick and device, and each device's
+    candidates are folded in tick order from its saved state on. The first run starts from the saved table or from
+    ``state``; later runs with the same ``out_dir`` continue from the run before and read only newer readings.
+
+    A run writes its device summaries, alerts, alert-log lines and the new state to a folder of its own, and then
+    commits all of them with one row in ``commits``. A run that stopped before that does not count: the next one
+    starts from the same state, so no alert is lost or logged twice. Runs must not overlap.
+    """
+    out_dir = out_dir or run_folder(spark, "catch-up")
+    earlier = catch_up_runs(spark, out_dir)
+    saved = catch_up_output(spark, out_dir, "alert_state") if earlier else read_alert_state(spark, data_dir) if state is None else state
+    tick = as_datetime(as_of)
+    if earlier:
+        rows = valid_slice(spark, data_dir, SLICE_COLUMNS, start=earlier[-1]["as_of"] - timedelta(hours=lookback_hours), end=tick)
+    else:
+        rows = valid_slice(spark, data_dir, SLICE_COLUMNS, until=tick)
+    listed = all_rosters(spark, data_dir).select(F.col("device_id").alias("f_device"))
+    windows = selection.assign_ticks(rows.join(listed, "f_device", "left_semi"), lookback_hours, 1.0)
+    windows = windows.filter(F.col("tick_time") <= ts_literal(tick))
+    if earlier:
+        windows = windows.filter(F.col("tick_time") > ts_literal(earlier[-1]["as_of"]))
+    alerted = saved.select(F.col("device_id").alias("f_device"), "last_alert_time")
+    windows = windows.join(alerted, "f_device", "left").filter(
+        F.col("last_alert_time").isNull() | (F.col("tick_time") > F.col("last_alert_time"))).drop("last_alert_time")
+
+    run = f"{tick:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
+    log, alerts, lines, states = (os.path.join(out_dir, "runs", run, name) for name in CATCH_UP_OUTPUTS)
+    tick_summaries(windows, _model(spark, data_dir, as_of, model_dir)).write.parquet(log)
+    candidates = al.alert_candidates_of_log(spark.read.parquet(log), threshold).withColumnRenamed(
+        "max_fault_probability", "fault_probability")
+    al.suppress_alerts(candidates, cooldown_seconds, escalation, state=saved).write.parquet(alerts)
+    emitted = spark.read.parquet(alerts)
+    sinks.append_lines(al.alert_log_lines(emitted), lines)
+    al.update_alert_state(saved, emitted).write.parquet(states)
+    commit = spark.createDataFrame([(len(earlier) + 1, run, tick)], "number int, run string, as_of timestamp_ntz")
+    commit.coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "commits"))
+    return emitted
+
+
 def stream_monitor(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str | None = None,
                    lookback_hours: float = 24.0, interval_hours: float = 24.0, lateness_hours: float = 24.0,
                    max_files_per_trigger: int | None = None, model_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.operators import distributions, fleet, history
+from faultscope.operators import distributions, fleet, history, roster_audit
 from faultscope.operators.model import FaultModel
 from faultscope.operators.selection import filter_devices
 from faultscope.plans.common import AS_OF, CORE_COLUMNS, all_rosters, scored_slice, txt_roster, valid_slice
@@ -20,6 +20,7 @@ from faultscope.functions.scoring import temperature_score, with_score
 from faultscope.session import cut_lineage, run_folder
 from faultscope.sources.readings import has_infinite_sensor
 from faultscope.sources.sinks import export_csv
+from faultscope.sources.tables import read_readings
 
 DAY = 1.0
 MONTH = 30.0
@@ -68,6 +69,11 @@ def roster_status(spark: SparkSession, data_dir: str, as_of=AS_OF, hours: float
     return fleet.roster_status(roster, summary)
 
 
+def audit_roster(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Each roster device against the whole reading history: quiet, rejected, or spelt differently by its readings."""
+    return roster_audit.audit_roster(roster_status(spark, data_dir, as_of), read_readings(spark, data_dir).select(*CORE_COLUMNS), as_of)
+
+
 def device_risk_tier(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Tier each roster device by its peak probability of the last day."""
     return fleet.device_risk_tier(roster_status(spark, data_dir, as_of))

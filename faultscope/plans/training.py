@@ -9,17 +9,19 @@ from __future__ import annotations
 import json
 import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.functions.scoring import temperature_score
+from faultscope.functions.scoring import as_datetime, temperature_score, ts_literal
 from faultscope.operators import features as feat
 from faultscope.operators import labels as lab
 from faultscope.operators import metrics, model, sampling, selection, smote
 from faultscope.plans.common import AS_OF, valid_slice
 from faultscope.schema import SENSORS
 from faultscope.session import cut_lineage, run_folder
+from faultscope.sources.readings import has_infinite_sensor
 from faultscope.sources.tables import table_path
 
 TRAIN_DAYS = 7.0
@@ -280,3 +282,61 @@ def feature_importance(spark: SparkSession, data_dir: str, as_of=AS_OF, top: int
     """The ten most important features of the saved model."""
     trained = trained_model(spark, data_dir, as_of)
     return model.feature_importance(model.saved_importances(spark, trained["model_dir"]), top)
+
+
+# -- evaluation over time --------------------------------------------------------
+
+def weekly_labelled_features(spark: SparkSession, data_dir: str, as_of=AS_OF, weeks: int = 8) -> DataFrame:
+    """week (1 to ``weeks``), reading_id, features and is_fault of the readings before ``as_of``.
+
+    Each week's rows are those of :func:`labelled_features_frame` with that week as the slice. Features restart and
+    thresholds are taken per week, but all weeks are computed in one pass, keyed by the week.
+    """
+    end = as_datetime(as_of)
+    start = end - timedelta(weeks=weeks)
+    rows = valid_slice(spark, data_dir, SLICE_COLUMNS, start=start, end=end).filter(F.col("f_time") < ts_literal(end))
+    week = F.floor(F.timestamp_diff("SECOND", ts_literal(start), F.col("f_time")) / (7 * 86_400)) + 1
+    rows = rows.withColumn("week", week.cast("int")).withColumn("series", F.struct("week", "f_device"))
+    feats = cut_lineage(feat.engineer_features(rows, exclude_infinite=False, keep=["week", "f_err_code", "f_alarm"], key="series"))
+    changes = feats.select("week", "f_temp", "f_amp", "f_rate", F.col("f_temp_change_raw").alias("f_temp_change"),
+                           F.col("f_amp_change_raw").alias("f_amp_change"))
+    thresholds = lab.label_thresholds(changes, by=["week"])
+    rules = lab.rule_columns({name: F.col(name) for name in lab.THRESHOLD_NAMES}, "f_temp_change_raw", "f_amp_change_raw")
+    unusable = feats.filter(has_infinite_sensor()).select("series").distinct()
+    # One row of thresholds for each week.
+    return feats.join(unusable, "series", "left_anti").join(F.broadcast(thresholds), "week").select(
+        "week", "reading_id", feat.feature_vector(feats), rules["is_fault"].alias("is_fault"))
+
+
+def _next_week_result(labelled: DataFrame, week: int, params: dict | None) -> tuple[float | None, float, float]:
+    """AUC, precision and recall on ``week`` of a model that knows the week before."""
+    fitted = model.fit(labelled.filter(F.col("week") == week - 1), params)
+    scored = cut_lineage(fitted.probability(labelled.filter(F.col("week") == week)).select("is_fault", "fault_probability"))
+    fault, found = F.col("is_fault") == 1, F.col("fault_probability") >= 0.5
+    hits = scored.agg(F.count_if(fault & found).alias("hits"), F.count_if(found).alias("found"), F.count_if(fault).alias("faults")).first()
+    return metrics.roc_auc(scored).first()["auc"], hits["hits"] / max(1, hits["found"]), hits["hits"] / max(1, hits["faults"])
+
+
+def backtest_fault_model(spark: SparkSession, data_dir: str, as_of=AS_OF, weeks: int = 8, params: dict | None = None,
+                         parallelism: int = 4) -> DataFrame:
+    """Train the fault model on each week, score the next one, and report how well it still finds faults.
+
+    One row for each week but the first: week_start, rows and faults of the training week and of the tested one, and
+    AUC, precision and recall at 0.5. A week with too few faults or one class trains no model, which leaves the three
+    NULL; AUC is also NULL if the tested week holds one class. As in cross-validation, no class is oversampled.
+    """
+    labelled = cut_lineage(weekly_labelled_features(spark, data_dir, as_of, weeks))
+    counted = labelled.groupBy("week").agg(F.count("*").alias("n"), F.sum("is_fault").alias("faults")).collect()
+    sizes = {r["week"]: (r["n"], r["faults"]) for r in counted}
+
+    def tested(week: int) -> tuple:
+        (rows, faults), (test_rows, test_faults) = sizes.get(week - 1, (0, 0)), sizes.get(week, (0, 0))
+        trainable = lab.MIN_FAULTS <= faults < rows
+        found = _next_week_result(labelled, week, params) if trainable else (None, None, None)
+        start = as_datetime(as_of) - timedelta(weeks=weeks + 1 - week)
+        return (start.date(), rows, faults, test_rows, test_faults, *found)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(tested, range(2, weeks + 1)))
+    return spark.createDataFrame(rows, "week_start date, train_rows bigint, train_faults bigint, test_rows bigint, "
+                                       "test_faults bigint, auc double, precision double, recall double")

@@ -56,6 +56,8 @@ JOBS = {
     "update_alert_state": monitoring.update_alert_state,
     "append_alert_log": monitoring.append_alert_log,
     "daily_alert_counts": monitoring.daily_alert_counts,
+    "alert_outcomes": monitoring.alert_outcomes,
+    "audit_roster": reports.audit_roster,
 }
 
 SQL = duckdb_sql()
