@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultscope.operators import model
 from faultscope.plans import monitoring, reports, training
 from faultscope.plans.common import AS_OF, valid_slice
+from faultscope.sources.tables import read_alert_state
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +89,66 @@ def test_the_model_depends_on_the_rows_alone(spark):
     scores = [model.fit(part, {"maxIter": 3, "maxDepth": 3}).probability(data).orderBy("reading_id").toPandas().fault_probability.tolist()
               for part in (data.repartition(3), data.repartition(7, "reading_id"))]
     assert scores[0] == scores[1]
+
+
+def _fold(summaries, saved, cooldown=3600, escalation=1.2):
+    """Alerts of (device, tick, peak) rows in tick order, from a saved state on."""
+    state, alerts = dict(saved), []
+    for device, tick, p in sorted(summaries):
+        last = state.get(device)
+        if last and tick <= last[0]:
+            continue
+        if last is None or (tick - last[0]).total_seconds() > cooldown or p > escalation * last[1]:
+            state[device] = (tick, p)
+            alerts.append((device, tick, p))
+    return alerts, state
+
+
+def test_catching_up_continues_from_saved_state(spark, sf, trained, no_training):
+    """Runs that stop in between give the alerts of a single run, and a run from the new state gives none."""
+    options = {"model_dir": trained["model_dir"], "threshold": 0.55}
+    folder = tempfile.mkdtemp(prefix="catch-up-")
+    run = lambda name, as_of=AS_OF, **more: [tuple(r)[:3] for r in monitoring.catch_up_monitoring(
+        spark, sf, as_of, out_dir=f"{folder}/{name}", **options, **more).collect()]
+    output = lambda name, part: monitoring.catch_up_output(spark, f"{folder}/{name}", part)
+    whole = run("whole")
+
+    log = [tuple(r) for r in output("whole", "monitor_log").filter("status = 'ok' and max_fault_probability >= 0.55").select(
+        "device_id", "tick_time", "max_fault_probability").collect()]
+    saved = {r[0]: (r[1], r[2]) for r in read_alert_state(spark, sf).collect()}
+    expected, state = _fold(log, saved)
+    assert sorted(whole) == sorted(expected) and len(whole) > 10
+    assert {r[0]: (r[1], r[2]) for r in output("whole", "alert_state").collect()} == state
+    assert output("whole", "alert_log").count() == output("whole", "alert_log").distinct().count() == len(whole)
+
+    middle = sorted(tick for _, tick, _ in whole)[len(whole) // 2]
+    first = run("parts", middle)
+    # A run that stopped before its commit leaves files, but does not count.
+    output("parts", "alerts").write.parquet(f"{folder}/parts/runs/stopped/alerts")
+    assert first and sorted([*first, *run("parts")]) == sorted(whole)
+    assert output("parts", "alert_log").count() == len(whole)
+    assert run("parts") == [] and run("again", state=output("whole", "alert_state")) == []
+
+
+def test_backtest_scores_each_week_with_the_week_before(spark, sf):
+    small = {"maxIter": 3, "maxDepth": 3}
+    found = training.backtest_fault_model(spark, sf, weeks=3, params=small).orderBy("week_start").collect()
+    assert [str(r["week_start"]) for r in found] == ["2026-12-18", "2026-12-25"]
+    assert found[0]["test_rows"] == found[1]["train_rows"] and found[0]["test_faults"] == found[1]["train_faults"]
+    assert all(r["auc"] > 0.6 and 0 < r["precision"] <= 1 and 0 < r["recall"] <= 1 for r in found)
+
+    # The last week alone, as the training jobs see it (they include readings of the last second).
+    alone = training.labelled_features_frame(spark, sf, AS_OF - timedelta(microseconds=1)).select("reading_id", "features", "is_fault")
+    weekly = training.weekly_labelled_features(spark, sf, weeks=2).filter("week = 2").drop("week")
+    assert found[1]["test_rows"] == alone.count()
+    by_id = lambda frame: {r["reading_id"]: (r["is_fault"], pytest.approx(r["features"], rel=1e-9, abs=1e-9)) for r in frame.collect()}
+    assert by_id(alone) == {r["reading_id"]: (r["is_fault"], r["features"]) for r in weekly.collect()}
+
+
+def test_weeks_without_faults_train_nothing(spark, tmp_path):
+    """A made-up device that only reads in the last week leaves every result NULL."""
+    spark.sql("""select id reading_id, 'A' f_device, '0' f_err_code, 1 f_run_signal, timestamp_ntz'2026-12-30' + make_interval(0,0,0,0,0,id) f_time,
+                 1d f_amp, 1d f_vol, 1d f_temp, 1d f_rate, '0' f_alarm, '' f_name, timestamp_ntz'2026-12-31' received_at
+                 from range(20)""").write.parquet(str(tmp_path / "readings.parquet"))
+    found = training.backtest_fault_model(spark, str(tmp_path), weeks=3).orderBy("week_start").collect()
+    assert [tuple(r)[1:] for r in found] == [(0, 0, 0, 0, None, None, None), (0, 0, 20, 0, None, None, None)]
