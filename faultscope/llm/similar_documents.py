@@ -215,7 +215,8 @@ def shared_groups(found: DataFrame, rows_per_group: int, rows_per_bucket: int) -
     so all pairs still meet and no task holds more than two cells of a group. Sets are told apart by their size and
     two sums of 40-bit hashes, which cannot overflow.
     """
-    rare = found.select("node", F.explode("rare").alias("key"))
+    # Dealt out by hand and without NULLs, so that both uses below read the same exchange.
+    rare = found.select("node", F.explode("rare").alias("key")).filter("key is not null").repartition("key")
     sharing = Window.partitionBy("key")
     counted = rare.select("node", "key", F.count("*").over(sharing).alias("members"),
                           F.sum(F.shiftright(F.xxhash64("node"), 24)).over(sharing).alias("mark"),
