@@ -263,8 +263,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         owners = cut_lineage(chosen.join(asked, "node", "left_semi").select(F.col("doc").alias("owner"), "node"))
         owners = F.broadcast(owners) if owners.count() <= BROADCAST_CLASSES else owners
-        sets = cut_lineage(texts.join(owners, F.col("doc").eqNullSafe(F.col("owner"))).select("node", "content")
-                           .mapInPandas(sets_of, "node long, shingles array<long>").dropDuplicates(["node"]))
+        # Both joins read the sets from the exchange that removes their copies.
+        sets = (texts.join(owners, F.col("doc").eqNullSafe(F.col("owner"))).select("node", "content")
+                .mapInPandas(sets_of, "node long, shingles array<long>").dropDuplicates(["node"]))
         first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
         second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
         shared = F.size(F.array_intersect("of_a", "of_b"))
