@@ -281,6 +281,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         pairs = cut_lineage(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"))
         if checked is not None and pairs.isEmpty():
             continue
+        if checked is None:
+            # Every class with a possible partner is in a pair by now; the others need no further search.
+            partnered = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+            groups = cut_lineage(groups.join(partnered, "node", "left_semi"))
         checked = pairs if checked is None else checked.union(pairs)
         fresh = cut_lineage(verified(pairs))
         links = fresh if links is None else links.union(fresh)
