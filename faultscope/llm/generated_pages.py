@@ -73,13 +73,14 @@ def generated_page(random: np.random.Generator) -> str:
         return box(kind, inside)
 
     def content() -> str:
-        mark, parts = "\u2060", []
+        # Some texts are mostly short paragraphs, and some repeat a few of them.
+        mark, parts, brief, refrain = "\u2060", [], pick([0.15, 0.3, 0.7]), prose(1, 6)
         if chance(0.85):
             parts.append(f"<h1>{mark}{prose(2, 14)}</h1>")
         for _ in range(int(random.integers(1, 16))):
             form = random.random()
             if form < 0.72:
-                parts.append(f"<p>{mark}{prose(1, 12) if chance(0.25) else prose(8, 90)}</p>")
+                parts.append(f"<p>{mark}{(refrain if chance(0.4) else prose(1, 12)) if chance(brief) else prose(8, 90)}</p>")
             elif form < 0.8:
                 parts.append(f"<p><b>{mark}{prose(5, 60)}<br>")
             elif form < 0.86:

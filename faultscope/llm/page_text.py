@@ -1,7 +1,8 @@
 """Main text of web pages: a recurrent network labels every block with the whole page as context.
 
 A page is read as the sequence of its text blocks. Each block is described by its path of tags with their
-class and ID words, by its hashed words and by its length and links. A bidirectional LSTM reads the
+class and ID words, by its hashed words, by its length and links, and by the blocks of the same path
+beside it and on the whole page. A bidirectional LSTM reads the
 sequence in both directions and tells content from menus, adverts, notices, comments and the like. It is
 trained on generated pages, whose blocks are known, so no labelled pages are needed.
 """
@@ -37,7 +38,7 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 PART = re.compile(r"[a-z]+")
 
 PATH_SIZE, WORD_SIZE = 256, 64
-INPUTS = PATH_SIZE + WORD_SIZE + 4
+INPUTS = PATH_SIZE + WORD_SIZE + 8
 HIDDEN_SIZE = 12
 PAGES_AT_ONCE = 256
 
@@ -85,7 +86,13 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
 def features(page: list[tuple[str, tuple[str, ...], float]], paths: dict[tuple[str, ...], np.ndarray]) -> np.ndarray:
     """One row for each block; ``paths`` keeps the vectors of paths seen before."""
     rows = np.zeros((len(page), INPUTS), dtype=np.float32)
-    for row, (text, path, linked) in zip(rows, page, strict=True):
+    longest, total = {}, {}
+    for text, path, _ in page:
+        longest[path] = max(longest.get(path, 0), len(text))
+        total[path] = total.get(path, 0) + len(text)
+    most = max(total.values(), default=1)
+    around = [None, *[path for _, path, _ in page], None]
+    for number, (row, (text, path, linked)) in enumerate(zip(rows, page, strict=True)):
         if path not in paths:
             if len(paths) > 100_000:
                 paths.clear()
@@ -94,7 +101,8 @@ def features(page: list[tuple[str, tuple[str, ...], float]], paths: dict[tuple[s
         row[:PATH_SIZE] = paths[path]
         words = text.lower().split()
         counts = np.bincount([zlib.crc32(w.encode()) % WORD_SIZE for w in words], minlength=WORD_SIZE)
-        row[PATH_SIZE:-4] = counts / len(words)
+        row[PATH_SIZE:-8] = counts / len(words)
+        row[-8:-4] = around[number] == path, around[number + 2] == path, min(longest[path] / 200, 3), total[path] / most
         row[-4:] = min(len(text) / 200, 3), linked, text[-1] in ".!?:\"", len(words) < 4
     return rows
 
@@ -212,7 +220,7 @@ class BlockLabeller:
         return self
 
 
-def page_labeller(pages: int = 500, epochs: int = 6) -> BlockLabeller:
+def page_labeller(pages: int = 800, epochs: int = 6) -> BlockLabeller:
     """A labeller trained on generated pages; the same weights on every run."""
     random = np.random.default_rng(23)
     inputs, labels, paths = [], [], {}
