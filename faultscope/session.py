@@ -90,9 +90,24 @@ def cut_lineage(df):
     return df.checkpoint()
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system API (local, HDFS or object stores)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, in order; none if it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(hpath) if entry.isDirectory()) if fs.exists(hpath) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote in this run."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
