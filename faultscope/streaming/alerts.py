@@ -44,7 +44,7 @@ STREAM_ALERT_SCHEMA = T.StructType(
 )
 
 # Per device: latest tick taken, and tick and peak of the last emitted alert
-# (ticks as microseconds since the epoch; -1 means none).
+# (ticks as microseconds since the epoch). A device's first candidate is always emitted, so a saved state has all three.
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("last_taken_us", T.LongType()),
@@ -61,18 +61,17 @@ def _fold(cooldown_us: int, escalation: float, always_alert: float | None = None
         if state.exists:
             last_taken, last_emit, last_p = state.get
         else:
-            last_taken, last_emit, last_p = -1, -1, 0.0
+            last_taken, last_emit, last_p = None, None, 0.0
         batch = pd.concat(list(pdfs), ignore_index=True)
         batch = batch.sort_values(["written_at", "log_id"], kind="mergesort")
         ticks = batch["tick_time"].to_numpy(dtype="datetime64[us]").astype(np.int64)
         probs = batch["max_fault_probability"].to_numpy(dtype=float)
         keep = np.zeros(len(batch), dtype=bool)
         for i in range(len(batch)):
-            if last_taken >= 0 and ticks[i] <= last_taken:
+            if last_taken is not None and ticks[i] <= last_taken:
                 continue
             last_taken = int(ticks[i])
-            prev_t = None if last_emit < 0 else last_emit
-            if should_emit(int(ticks[i]), float(probs[i]), prev_t, last_p):
+            if should_emit(int(ticks[i]), float(probs[i]), last_emit, last_p):
                 keep[i] = True
                 last_emit, last_p = int(ticks[i]), float(probs[i])
         state.update((last_taken, last_emit, last_p))

@@ -5,6 +5,7 @@ import random
 import tempfile
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 
 from faultscope.operators import alerts as al
@@ -136,3 +137,21 @@ def test_alert_lines_rerun_keeps_one_line_per_alert(spark):
     lines = sorted(r["value"] for r in spark.read.text(folder).collect())
     assert lines == ["2024-01-01 00:00:00 | A | 90.00%", "2024-01-01 01:00:00 | B | 95.00%",
                      "2024-01-01 02:00:00 | A | 99.00%"]
+
+
+def test_stream_remembers_ticks_before_1970():
+    """A made-up device whose clock stands at 1969: its second tick falls into the cooldown."""
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    fold, state = stream._fold(7200 * 1_000_000, 1.2), State()
+    emitted = []
+    for number in range(3):
+        tick = pd.Timestamp("1969-12-31 12:00:00") + pd.Timedelta(hours=number)
+        row = pd.DataFrame({"device_id": ["A"], "tick_time": [tick], "max_fault_probability": [0.9], "avg_fault_probability": [0.5],
+                            "extreme_risk_count": [1], "written_at": [tick], "log_id": [number]})
+        emitted += [t for out in fold(("A",), iter([row]), state) for t in out["tick_time"]]
+    assert emitted == [pd.Timestamp("1969-12-31 12:00:00")]
