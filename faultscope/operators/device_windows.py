@@ -30,6 +30,10 @@ def fill_name(col: str) -> str:
     return f"{col}__ffill"
 
 
+def sum_name(col: str) -> str:
+    return f"{col}__sum"
+
+
 def with_device_sequence(
     df: DataFrame,
     key: str,
@@ -41,6 +45,7 @@ def with_device_sequence(
     seq_col: str | None = None,
     rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
     counted: DataFrame | None = None,
+    sum_cols: list[str] = (),
 ) -> DataFrame:
     """Add, per ``key`` in ``(order, tiebreak)`` order, exact look-back columns.
 
@@ -48,27 +53,28 @@ def with_device_sequence(
       the value k rows earlier in the same key, NULL before the first row.
     * ``<c>__ffill`` for each column of ``fill_cols``: the latest non-null
       value at or before the row, NULL if there is none.
+    * ``<c>__sum`` for each column of ``sum_cols``: the sum up to the row.
     * ``seq_col`` (optional): the row's 1-based position within its key.
 
     ``counted`` may name a table with at least the same rows per key that is
     cheaper to count than ``df``. Rows with a NULL ``order`` value are not
     supported; filter them first.
     """
-    lag_cols, fill_cols = list(lag_cols), list(fill_cols)
+    lag_cols, fill_cols, sum_cols = list(lag_cols), list(fill_cols), list(sum_cols)
     sizes = (df if counted is None else counted).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     # At most one key for every ``rows_per_segment`` rows.
     large = sizes.filter(F.col("__n") > rows_per_segment).collect()
     if not large:
-        return _in_windows(df, [key], order, tiebreak, lag_cols, depth, fill_cols, seq_col)
+        return _in_windows(df, [key], order, tiebreak, lag_cols, depth, fill_cols, sum_cols, seq_col)
     keys = F.broadcast(df.sparkSession.createDataFrame(large, sizes.schema).select(key))
-    rest = _in_windows(df.join(keys, key, "left_anti"), [key], order, tiebreak, lag_cols, depth, fill_cols, seq_col)
+    rest = _in_windows(df.join(keys, key, "left_anti"), [key], order, tiebreak, lag_cols, depth, fill_cols, sum_cols, seq_col)
     # Ranges come from a sample, so they are planned a third smaller than allowed.
     segments = -(-3 * sum(row["__n"] for row in large) // (2 * rows_per_segment))
     rows = in_ranges(df.join(keys, key, "left_semi"), [key, order, tiebreak], "__seg", segments)
-    return rest.unionByName(_in_segments(rows, key, order, tiebreak, lag_cols, depth, fill_cols, seq_col))
+    return rest.unionByName(_in_segments(rows, key, order, tiebreak, lag_cols, depth, fill_cols, sum_cols, seq_col))
 
 
-def _in_windows(df, keys, order, tiebreak, lag_cols, depth, fill_cols, seq_col) -> DataFrame:
+def _in_windows(df, keys, order, tiebreak, lag_cols, depth, fill_cols, sum_cols, seq_col) -> DataFrame:
     """The look-back columns within each group of ``keys``, which one task sorts."""
     w = Window.partitionBy(*keys).orderBy(order, tiebreak)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -76,13 +82,14 @@ def _in_windows(df, keys, order, tiebreak, lag_cols, depth, fill_cols, seq_col)
         "*",
         *[F.lag(c, k).over(w).alias(lag_name(c, k)) for c in lag_cols for k in range(1, depth + 1)],
         *[F.last(c, ignorenulls=True).over(upto).alias(fill_name(c)) for c in fill_cols],
+        *[F.sum(c).over(upto).alias(sum_name(c)) for c in sum_cols],
         *([F.row_number().over(w).cast("long").alias(seq_col)] if seq_col else []),
     )
 
 
-def _in_segments(rows, key, order, tiebreak, lag_cols, depth, fill_cols, seq_col) -> DataFrame:
+def _in_segments(rows, key, order, tiebreak, lag_cols, depth, fill_cols, sum_cols, seq_col) -> DataFrame:
     """The same columns for rows dealt into segments (column ``__seg``): windows per segment, then mended edges."""
-    win = _in_windows(rows, [key, "__seg"], order, tiebreak, lag_cols, depth, fill_cols, "__rn")
+    win = _in_windows(rows, [key, "__seg"], order, tiebreak, lag_cols, depth, fill_cols, sum_cols, "__rn")
 
     # Segment summaries: the last `depth` rows, the row count and the last
     # non-null fill values of every segment; at most `depth` rows per segment
@@ -95,11 +102,13 @@ def _in_segments(rows, key, order, tiebreak, lag_cols, depth, fill_cols, seq_col
         F.row_number().over(w_desc).alias("__rd"),
         F.count(F.lit(1)).over(w_desc_all).alias("__cnt"),
         *[F.first(c, ignorenulls=True).over(w_desc_all).alias(f"{c}__seglast") for c in fill_cols],
+        *[F.sum(c).over(w_desc_all).alias(f"{c}__segsum") for c in sum_cols],
     ).filter(F.col("__rd") <= F.lit(max(depth, 1)))
     seg_tbl = tw.groupBy(key, "__seg").agg(
         F.sort_array(F.collect_list("__row")).alias("__tail"),
         F.max("__cnt").alias("__segn"),
         *[F.first(f"{c}__seglast", ignorenulls=True).alias(f"{c}__seglast") for c in fill_cols],
+        *[F.first(f"{c}__segsum").alias(f"{c}__segsum") for c in sum_cols],
     )
     wd = Window.partitionBy(key).orderBy("__seg")
     halo_all = F.flatten(F.collect_list("__tail").over(wd.rowsBetween(-max(depth, 1), -1)))
@@ -115,6 +124,8 @@ def _in_segments(rows, key, order, tiebreak, lag_cols, depth, fill_cols, seq_col
             .over(wd.rowsBetween(Window.unboundedPreceding, -1))
             .alias(f"{c}__prev")
         )
+    for c in sum_cols:
+        halo_cols.append(F.sum(f"{c}__segsum").over(wd.rowsBetween(Window.unboundedPreceding, -1)).alias(f"{c}__before"))
     halo = seg_tbl.select(*halo_cols).withColumn(
         "__halo",
         F.slice("__halo_all", F.greatest(F.size("__halo_all") - F.lit(depth - 1), F.lit(1)), depth),
@@ -132,6 +143,9 @@ def _in_segments(rows, key, order, tiebreak, lag_cols, depth, fill_cols, seq_col
             fixed[lag_name(c, k)] = F.when(F.col("__rn") > k, F.col(lag_name(c, k))).otherwise(from_halo)
     for c in fill_cols:
         fixed[fill_name(c)] = F.coalesce(F.col(fill_name(c)), F.col(f"{c}__prev"))
+    for c in sum_cols:
+        here, before = F.col(sum_name(c)), F.col(f"{c}__before")
+        fixed[sum_name(c)] = F.coalesce(here + before, here, before)
     out_cols = [fixed[c].alias(c) if c in fixed else F.col(c) for c in win.columns]
     if seq_col:
         out_cols.append((F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__rn")).cast("long").alias(seq_col))

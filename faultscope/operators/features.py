@@ -28,6 +28,7 @@ from faultscope.operators.device_windows import (
     DEFAULT_ROWS_PER_SEGMENT,
     fill_name,
     lag_name,
+    sum_name,
     with_device_sequence,
 )
 from faultscope.schema import FEATURE_COLUMNS, SENSORS
@@ -103,6 +104,7 @@ def engineer_features(
     rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
     key: str = "f_device",
     extra: dict[str, Column] | None = None,
+    to_date: bool = False,
 ) -> DataFrame:
     """The feature table of a slice of valid readings, one row per reading.
 
@@ -117,6 +119,8 @@ def engineer_features(
     and the monitor uses (tick, device) so features restart in every window.
     ``extra`` adds user features after the 29: name -> expression over the
     filled feature columns (pass the names to :func:`feature_vector` too).
+    With ``to_date``, ``x_dev`` compares with the device's mean up to the reading
+    instead of over the slice, so no feature knows later readings.
     """
     keep = list(keep)
     base_cols = ["reading_id", "f_device", "f_time", "f_run_signal", *SENSORS, *keep, key]
@@ -134,6 +138,8 @@ def engineer_features(
         fill_cols=["f_run_signal", "temp_amp_ratio", "efficiency"],
         rows_per_segment=rows_per_segment,
         counted=rows,
+        sum_cols=SENSORS if to_date else [],
+        seq_col="__place" if to_date else None,
     )
     seq = calendar_features(seq)
     seq = seq.withColumn(
@@ -141,11 +147,12 @@ def engineer_features(
         F.timestamp_diff("MICROSECOND", F.col("__t0"), F.col("f_time")).cast("double") / F.lit(3.6e9),
     )
     for s in SENSORS:
+        mean = F.col(sum_name(s)) / F.col("__place") if to_date else F.col(f"{s}__mean")
         seq = (
             seq.withColumn(f"{s}_ma5", rolling_mean(s))
             .withColumn(f"{s}_std5", rolling_std(s))
             .withColumn(f"{s}_change_raw", F.col(s) - F.col(lag_name(s, 1)))
-            .withColumn(f"{s}_dev", F.col(s) - F.col(f"{s}__mean"))
+            .withColumn(f"{s}_dev", F.col(s) - mean)
         )
     # Fill: a missing value takes the device's latest earlier value, else 0.
     # The run signal and the two ratios (NULL on a zero denominator) are

@@ -284,6 +284,26 @@ def alert_outcomes(spark: SparkSession, data_dir: str, hours: int = 24, out_dir:
     return found
 
 
+# Alert thresholds that are worth comparing: 0.5 to 0.95.
+ALERT_THRESHOLDS = [k / 20 for k in range(10, 20)]
+
+
+def tune_alert_threshold(spark: SparkSession, data_dir: str, thresholds: list[float] = ALERT_THRESHOLDS, hours: int = 24,
+                         cooldown_seconds: int = 3600, escalation: float = 1.2) -> DataFrame:
+    """Replay alerting over the monitor history at each threshold, to choose one.
+
+    One row per threshold: alerts sent, alerts that a fault report of the device followed within ``hours``, fault
+    reports that followed any watched tick, and those that an alert announced. All thresholds are replayed in one job.
+    """
+    log = consolidate_monitor_log(spark, data_dir).filter(F.col("status") == "ok")
+    reached = al.alert_candidates_of_log(log, min(thresholds)).withColumn("threshold", F.explode(F.lit(thresholds))).filter(
+        F.col("max_fault_probability") >= F.col("threshold"))
+    alerts = cut_lineage(al.suppress_alerts(reached.withColumnRenamed("max_fault_probability", "fault_probability"),
+                                            cooldown_seconds, escalation, by=["threshold"]))
+    reports = valid_slice(spark, data_dir, ["reading_id", "f_device", "f_time", "f_err_code", "f_alarm"]).filter(outcomes.is_fault_report())
+    return outcomes.threshold_outcomes(alerts, log, reports, thresholds, hours)
+
+
 # Outputs of a catch-up run, each in a folder of its own.
 CATCH_UP_OUTPUTS = ("monitor_log", "alerts", "alert_log", "alert_state")
 

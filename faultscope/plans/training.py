@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from faultscope.functions.scoring import as_datetime, temperature_score, ts_literal
 from faultscope.operators import features as feat
 from faultscope.operators import labels as lab
-from faultscope.operators import metrics, model, sampling, selection, smote
+from faultscope.operators import metrics, model, outcomes, sampling, selection, smote
 from faultscope.plans.common import AS_OF, valid_slice
 from faultscope.schema import SENSORS
 from faultscope.session import cut_lineage, run_folder
@@ -312,9 +312,7 @@ def _next_week_result(labelled: DataFrame, week: int, params: dict | None) -> tu
     """AUC, precision and recall on ``week`` of a model that knows the week before."""
     fitted = model.fit(labelled.filter(F.col("week") == week - 1), params)
     scored = cut_lineage(fitted.probability(labelled.filter(F.col("week") == week)).select("is_fault", "fault_probability"))
-    fault, found = F.col("is_fault") == 1, F.col("fault_probability") >= 0.5
-    hits = scored.agg(F.count_if(fault & found).alias("hits"), F.count_if(found).alias("found"), F.count_if(fault).alias("faults")).first()
-    return metrics.roc_auc(scored).first()["auc"], hits["hits"] / max(1, hits["found"]), hits["hits"] / max(1, hits["faults"])
+    return metrics.roc_auc(scored).first()["auc"], *_precision_recall(scored)
 
 
 def backtest_fault_model(spark: SparkSession, data_dir: str, as_of=AS_OF, weeks: int = 8, params: dict | None = None,
@@ -340,3 +338,95 @@ def backtest_fault_model(spark: SparkSession, data_dir: str, as_of=AS_OF, weeks:
         rows = list(pool.map(tested, range(2, weeks + 1)))
     return spark.createDataFrame(rows, "week_start date, train_rows bigint, train_faults bigint, test_rows bigint, "
                                        "test_faults bigint, auc double, precision double, recall double")
+
+
+def _precision_recall(scored: DataFrame) -> tuple[float, float]:
+    """Precision and recall of faults at probability 0.5; 0 without a denominator."""
+    fault, found = F.col("is_fault") == 1, F.col("fault_probability") >= 0.5
+    hits = scored.agg(F.count_if(fault & found).alias("hits"), F.count_if(found).alias("found"), F.count_if(fault).alias("faults")).first()
+    return hits["hits"] / max(1, hits["found"]), hits["hits"] / max(1, hits["faults"])
+
+
+def refresh_fault_model(spark: SparkSession, data_dir: str, as_of=AS_OF, store: str | None = None,
+                        params: dict | None = None, seed: int = 42) -> DataFrame:
+    """Retrain on the newest week, and use the new model only if it finds that week's faults better.
+
+    The current model knows the week before. Both are judged on a fifth of the newest week, which neither has seen. A
+    week with too few faults or a single class gives no model. ``store`` (a new run folder by default) is what scoring
+    jobs take as ``model_dir``: a better new model is put in use there. If the current one stays, the store is left
+    as it is, or gets the current model if it has none. Returns one row for each of the two models.
+    """
+    end = as_datetime(as_of)
+    weeks = {name: cut_lineage(labelled_features_frame(spark, data_dir, upto).select("reading_id", "features", "is_fault"))
+             for name, upto in (("current", end - timedelta(days=TRAIN_DAYS)), ("new", end))}
+    sizes = {name: week.agg(F.count("*").alias("n"), F.count_if(F.col("is_fault") == 1).alias("faults")).first()
+             for name, week in weeks.items()}
+    split = cut_lineage(sampling.stratified_split(weeks["new"], "is_fault", 0.2, seed))
+    test = split.filter(F.col("split") == "test")
+    weeks["new"] = split.filter(F.col("split") == "train")
+
+    def judged(name: str):
+        if not lab.MIN_FAULTS <= sizes[name]["faults"] < sizes[name]["n"]:
+            return None, None
+        fitted = model.fit(weeks[name], params)
+        return fitted, metrics.roc_auc(fitted.probability(test)).first()["auc"]
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        (current, current_auc), (new, new_auc) = pool.map(judged, ("current", "new"))
+    better = new is not None and (current is None or (new_auc is not None and new_auc > current_auc))
+    store = store or run_folder(spark, "fault-models")
+    chosen = new if better else current
+    if chosen is not None and (better or model.model_in_use(spark, store) is None):
+        model.put_in_use(spark, store, chosen)
+    held_out = test.count()
+    rows = [("current", *sizes["current"], held_out, current_auc, current is not None and not better),
+            ("new", *sizes["new"], held_out, new_auc, better)]
+    return spark.createDataFrame(rows, "model string, week_rows bigint, week_faults bigint, test_rows bigint, auc double, in_use boolean")
+
+
+# -- forecasts -------------------------------------------------------------------
+
+def _forecast_rows(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    """Features and ``is_fault`` (a fault report within the next day) of the ranges ``train`` and ``test``.
+
+    Features restart in each range and never look ahead. The ranges lie a day apart, so no label of the training range
+    depends on a reading of the tested one.
+    """
+    end = as_datetime(as_of)
+    before = lambda days: ts_literal(end - timedelta(days=days))
+    rows = valid_slice(spark, data_dir, SLICE_COLUMNS, start=end - timedelta(days=16), end=end)
+    # A report at r lies in (t, t + 24 h] for the readings at t in [r - 24 h, r).
+    ahead = rows.filter(outcomes.is_fault_report()).select(
+        F.col("f_device").alias("device_id"), (F.col("f_time") - F.expr("INTERVAL '24' HOUR")).alias("start"), F.lit(True).alias("label"))
+    part = (F.when((F.col("f_time") >= before(16)) & (F.col("f_time") < before(9)), "train")
+            .when((F.col("f_time") >= before(8)) & (F.col("f_time") < before(1)), "test"))
+    usable = rows.withColumn("part", part).filter(F.col("part").isNotNull() & ~has_infinite_sensor())
+    feats = feat.engineer_features(usable.withColumn("series", F.struct("part", "f_device")), keep=["part"], key="series", to_date=True)
+    feats = feats.select("part", "reading_id", F.col("f_device").alias("device_id"), F.col("f_time").alias("event_time"), feat.feature_vector(feats))
+    return outcomes.with_covering_spans(feats, ahead).select(
+        "part", "reading_id", F.col("device_id").alias("f_device"), F.col("event_time").alias("f_time"), "features",
+        (F.size("covered_by") > 0).cast("int").alias("is_fault"))
+
+
+def forecast_faults(spark: SparkSession, data_dir: str, as_of=AS_OF, model_dir: str | None = None, params: dict | None = None) -> DataFrame:
+    """Forecast fault reports a day ahead, beside what really followed.
+
+    A model learns from a week of readings whose next day is known, and scores a later week. Readings with an infinite
+    sensor count as reports only. The model is saved in ``model_dir`` (a new run folder by default), with AUC,
+    precision and recall over the scored week as JSON in ``metrics``. With too few readings before a fault, or a single
+    class, nothing is trained or saved and the probabilities are NULL.
+    """
+    rows = cut_lineage(_forecast_rows(spark, data_dir, as_of))
+    train, test = (rows.filter(F.col("part") == part) for part in ("train", "test"))
+    try:
+        check_trainable(train)
+    except TrainingRefused:
+        scored = test.withColumn("fault_probability", F.lit(None).cast("double"))
+    else:
+        fitted = model.fit(train, params)
+        scored = cut_lineage(fitted.probability(test))
+        model_dir = fitted.save(model_dir or run_folder(spark, "forecast-model"))
+        precision, recall = _precision_recall(scored)
+        found = {"auc": metrics.roc_auc(scored).first()["auc"], "precision": precision, "recall": recall}
+        spark.createDataFrame([(json.dumps(found),)], "metrics string").coalesce(1).write.text(os.path.join(model_dir, "metrics"))
+    return scored.select("reading_id", "f_device", "f_time", F.col("is_fault").alias("fault_ahead"), "fault_probability")

@@ -3,7 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
-from faultscope.operators.outcomes import alert_outcomes, outcome_totals
+from faultscope.operators.outcomes import alert_outcomes, outcome_totals, with_covering_spans
 from faultscope.operators.roster_audit import audit_roster
 
 START = datetime(2026, 12, 1)
@@ -34,6 +34,21 @@ def test_outcomes_equal_a_loop_over_all_pairs(spark):
     assert tuple(outcome_totals(alert_outcomes(made[0].limit(0), made[1])).first()) == (0, 0, None)
 
 
+def test_covering_spans_equal_a_loop_over_all_pairs(spark):
+    """Spans that overlap, begin on and off the hour, and end exactly at an event."""
+    rng = random.Random(8)
+    spans = [("HOT", START + timedelta(seconds=rng.choice((1, 900, 3600)) * rng.randrange(400)), label) for label in ("a", "b", None) for _ in range(15)]
+    spans.append(("early", datetime(1969, 12, 31, 23, 30), "a"))
+    events = [("HOT", START + timedelta(minutes=15 * i)) for i in range(1800)] + [("early", datetime(1970, 1, 1)), ("none", START)]
+    events += [(d, s + timedelta(hours=h, microseconds=-1)) for d, s, _ in spans for h in (0, 2)]
+    made = spark.createDataFrame(events, "device_id string, event_time timestamp_ntz"), spark.createDataFrame(
+        spans, "device_id string, start timestamp_ntz, label string")
+    for hours in (1, 2, 24):
+        wanted = [(d, t, sorted({str(x) for e, s, x in spans if e == d and timedelta(0) <= t - s < timedelta(hours=hours)})) for d, t in events]
+        found = [(d, t, sorted(map(str, labels))) for d, t, labels in with_covering_spans(*made, hours).collect()]
+        assert sorted(found) == sorted(wanted)
+
+
 def test_audit_finds_readings_under_other_spellings(spark):
     nan, inf = float("nan"), float("inf")
     reads = [("PMP-1", START, 1.0), ("PMP-1", START + timedelta(days=99), 1.0), ("PMP-1", None, 1.0), ("PMP-1", START, nan),

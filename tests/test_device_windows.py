@@ -34,12 +34,13 @@ def _rows(seed):
 def test_segmented_equals_plain_window(spark, rows_per_segment, seed):
     df = spark.createDataFrame(_rows(seed), "reading_id long, f_device string, f_time timestamp_ntz, x double, rs int")
     out = with_device_sequence(df, "f_device", "f_time", "reading_id", ["x"], 4, ["rs"], "seq",
-                               rows_per_segment=rows_per_segment)
+                               rows_per_segment=rows_per_segment, sum_cols=["rs"])
     w = Window.partitionBy("f_device").orderBy("f_time", "reading_id")
     ref = df.select(
         "*",
         *[F.lag("x", k).over(w).alias(f"x__lag{k}") for k in range(1, 5)],
         F.last("rs", True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("rs__ffill"),
+        F.sum("rs").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("rs__sum"),
         F.row_number().over(w).cast("long").alias("seq"),
     )
     cols = ref.columns

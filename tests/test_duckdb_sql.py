@@ -58,6 +58,7 @@ JOBS = {
     "daily_alert_counts": monitoring.daily_alert_counts,
     "alert_outcomes": monitoring.alert_outcomes,
     "audit_roster": reports.audit_roster,
+    "tune_alert_threshold": monitoring.tune_alert_threshold,
 }
 
 SQL = duckdb_sql()

@@ -1,5 +1,6 @@
 """Training, scoring, reports and monitoring passes end to end, with a small model."""
 
+import bisect
 import os
 import tempfile
 from datetime import timedelta
@@ -152,3 +153,59 @@ def test_weeks_without_faults_train_nothing(spark, tmp_path):
                  from range(20)""").write.parquet(str(tmp_path / "readings.parquet"))
     found = training.backtest_fault_model(spark, str(tmp_path), weeks=3).orderBy("week_start").collect()
     assert [tuple(r)[1:] for r in found] == [(0, 0, 0, 0, None, None, None), (0, 0, 20, 0, None, None, None)]
+
+
+def test_refresh_keeps_the_better_model(spark, sf, tmp_path, monkeypatch):
+    store, small = str(tmp_path / "store"), {"maxIter": 2, "maxDepth": 3}
+    found = {r["model"]: r for r in training.refresh_fault_model(spark, sf, store=store, params=small).collect()}
+    newest = training.fault_labels(spark, sf).agg(F.count("*"), F.sum("is_fault")).first()
+    assert (found["new"]["week_rows"], found["new"]["week_faults"]) == tuple(newest)
+    assert found["new"]["test_rows"] == found["current"]["test_rows"] == -(-newest[0] // 5)
+    assert found["new"]["in_use"] == (found["new"]["auc"] > found["current"]["auc"]) != found["current"]["in_use"]
+    assert model.FaultModel.load(store).trained
+    before = model.model_in_use(spark, store)
+    # A new model that is no better leaves the store as it is; a better one is put in use.
+    for auc_of_new, replaced in ((0.5, False), (0.9, True)):
+        judged = iter([0.5, auc_of_new])
+        monkeypatch.setattr(training, "ThreadPoolExecutor", _InOrder)
+        monkeypatch.setattr(training.metrics, "roc_auc", lambda scored: spark.createDataFrame([(next(judged),)], "auc double"))
+        training.refresh_fault_model(spark, sf, store=store, params=small)
+        assert (model.model_in_use(spark, store) != before) == replaced
+
+
+class _InOrder:
+    """Runs what a thread pool is given one after the other."""
+    def __init__(self, **kwargs): pass
+    def __enter__(self): return self
+    def __exit__(self, *error): pass
+    map = staticmethod(map)
+
+
+def test_refresh_without_readings_has_no_model(spark, sf, tmp_path):
+    spark.read.parquet(f"{sf}/readings.parquet").limit(0).write.parquet(str(tmp_path / "readings.parquet"))
+    found = training.refresh_fault_model(spark, str(tmp_path), store=str(tmp_path / "store")).orderBy("model").collect()
+    assert [tuple(r) for r in found] == [("current", 0, 0, 0, None, False), ("new", 0, 0, 0, None, False)]
+    assert model.model_in_use(spark, str(tmp_path / "store")) is None
+    assert training.forecast_faults(spark, str(tmp_path)).count() == 0
+
+
+def test_forecasts_know_no_later_readings(spark, sf, tmp_path):
+    """Labels equal a direct search, and readings removed from the end change no earlier features."""
+    columns = ["reading_id", "f_device", "f_time", "f_err_code", "f_alarm", "f_amp", "f_vol", "f_temp", "f_rate"]
+    rows = valid_slice(spark, sf, columns, days=16).toPandas()
+    reports = rows[(rows.f_err_code.notna() & (rows.f_err_code != "0")) | (rows.f_alarm == "1")].groupby("f_device").f_time.apply(sorted).to_dict()
+    found = training.forecast_faults(spark, sf, model_dir=str(tmp_path / "model"), params={"maxIter": 2, "maxDepth": 3}).toPandas()
+    finite = rows[["f_amp", "f_vol", "f_temp", "f_rate"]].abs().max(axis=1) < float("inf")
+    tested = rows[finite & (rows.f_time >= AS_OF - timedelta(days=8)) & (rows.f_time < AS_OF - timedelta(days=1))]
+    assert sorted(found.reading_id) == sorted(tested.reading_id) and found.fault_probability.between(0, 1).all()
+    for row in found.itertuples():
+        times = reports.get(row.f_device, [])
+        place = bisect.bisect_right(times, row.f_time)
+        assert row.fault_ahead == (place < len(times) and times[place] <= row.f_time + timedelta(days=1))
+
+    cut = AS_OF - timedelta(days=3)
+    spark.read.parquet(f"{sf}/readings.parquet").filter(F.col("f_time") <= F.lit(cut)).write.parquet(str(tmp_path / "readings.parquet"))
+    whole, earlier = (
+        {r["reading_id"]: r["features"] for r in training._forecast_rows(spark, folder, AS_OF).filter(F.col("f_time") <= F.lit(cut)).collect()}
+        for folder in (sf, str(tmp_path)))
+    assert whole == earlier
