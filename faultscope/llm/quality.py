@@ -19,6 +19,7 @@ from faultscope.llm.common import byte_pieces, held_out, read_table, sample_per_
 WIDTH = 6
 FILTERS = 16
 STEP = 128
+SLICE = 1024
 PIECE = 1 << 19
 
 
@@ -45,18 +46,23 @@ class ByteNetwork:
         first = np.concatenate([[0], np.cumsum(steps)[:-1]])
         for begin, text in zip(first * STEP, texts, strict=True):
             data[begin : begin + len(text)] = np.frombuffer(text, dtype=np.uint8)
-        n = steps.sum() * STEP
-        response = self.weights["tables"][0][data[:n]]
-        for place in range(1, WIDTH):
-            response += self.weights["tables"][place][data[place : n + place]]
-        response = response.reshape(-1, STEP, FILTERS)
-        pooled = response.max(axis=1)
+        pooled = np.empty((steps.sum(), FILTERS), dtype=np.float32)
+        peak = np.empty(pooled.shape, dtype=np.int64) if places else None
+        # A slice of steps at a time, since responses take 64 bytes for each byte of text.
+        for step in range(0, len(pooled), SLICE):
+            begin, end = step * STEP, min(step + SLICE, len(pooled)) * STEP
+            response = self.weights["tables"][0][data[begin:end]]
+            for place in range(1, WIDTH):
+                response += self.weights["tables"][place][data[begin + place : end + place]]
+            response = response.reshape(-1, STEP, FILTERS)
+            pooled[step : step + SLICE] = response.max(axis=1)
+            if places:
+                peak[step : step + SLICE] = response.argmax(axis=1) + np.arange(begin, end, STEP)[:, None]
         # A chunk joins a step with the next one of the same text.
         following = np.minimum(np.arange(len(pooled)) + 1, np.repeat(first + steps - 1, steps))
         joined = np.maximum(pooled, pooled[following])
         if not places:
             return joined, first, None
-        peak = response.argmax(axis=1) + np.arange(len(pooled))[:, None] * STEP
         return joined, first, (np.where(pooled >= pooled[following], peak, peak[following]), data)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
