@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from faultscope.llm.common import read_table
 
 CELLS_PER_COMPONENT = 16
+QUERIES_AT_ONCE = 256
 MATCHES = "query_id long, vec_id long, score long"
 
 
@@ -61,7 +62,9 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     cells = ((vectors - low) // width).astype(np.uint8)
     # A cell spans [low + cell * width, low + (cell + 1) * width - 1]: twice its middle, and its extent.
     twice_middle = 2 * low + cells * (2 * width) + width - 1
-    bounds = dot(queries, twice_middle) + (np.abs(queries) @ (width - 1))[:, None]
+    # Bounds are computed for some queries at a time, as each takes one number for every vector.
+    bounds = (bound for rows in np.split(queries, range(QUERIES_AT_ONCE, len(queries), QUERIES_AT_ONCE))
+              for bound in dot(rows, twice_middle) + (np.abs(rows) @ (width - 1))[:, None])
     for query_id, query, bound in zip(query_ids, queries, bounds, strict=True):
         bound[ids == query_id] = -np.iinfo(np.int64).max
         candidates = int((ids != query_id).sum())
