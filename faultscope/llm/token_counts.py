@@ -5,9 +5,10 @@ is depends only on the bytes that may still belong to a longer token and on the
 there before. These make up a state, so a word's tokens are counted by a deterministic transducer whose
 transitions carry the change of the count. States are compiled when texts first reach them.
 
-Texts are cut into words, where the transducer is back in its first state. The map of a word's states is
-therefore constant, all words of a batch run side by side, and their counts are put together by a prefix
-sum over the batch.
+Texts are cut into words, where the transducer is back in its first state, and words into chunks. All chunks of a
+batch run side by side. A chunk inside a word maps the state it is entered in to a last state and a count; these
+maps are composed along the word, each computed only for the states in which the chunk before may end. The counts
+of all chunks are put together by a prefix sum over the batch.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ WHITE_SPACE = [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B
 # English endings that are words of their own after an apostrophe.
 ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
 PIECE = 1 << 20
+CHUNK = 256
 # States are dropped and compiled anew beyond this number, which bounds a worker's memory to about 300 MB.
 MOST_STATES = 200_000
 
@@ -124,9 +126,25 @@ class Transducer:
             self.clear()
         self.give_columns(data)
         data = self.columns.astype(np.uint8)[data]
+        chunks = -(-sizes // CHUNK)
+        heads = np.cumsum(chunks) - chunks
+        offset = (np.arange(chunks.sum()) - np.repeat(heads, chunks)) * CHUNK
+        at, left = np.repeat(first, chunks) + offset, np.repeat(sizes, chunks) - offset
+        entry, last, total = (np.zeros(len(at), dtype=np.int64) for _ in range(3))
+        # Chunks are first entered in the first state, then in the one in which the chunk before ended, until all agree.
+        chosen = np.arange(len(at))
+        while len(chosen):
+            last[chosen], total[chosen] = self.run(data, at[chosen], np.minimum(left[chosen], CHUNK), entry[chosen])
+            before = np.where(offset > 0, np.roll(last, 1), 0)
+            chosen = np.flatnonzero(before != entry)
+            entry = before
+        return np.add.reduceat(total, heads) if len(heads) else total
+
+    def run(self, data: np.ndarray, at: np.ndarray, sizes: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Last states and changes of the token count of the chunks that start at ``at`` and are entered in ``state``."""
         order = np.argsort(-sizes, kind="stable")
-        at, sizes = first[order], sizes[order]
-        state, total = np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=np.int64)
+        at, sizes, state = at[order], sizes[order], state[order]
+        total = np.zeros(len(at), dtype=np.int64)
         running = len(at)
         for place in range(int(sizes.max(initial=0))):
             running = np.searchsorted(-sizes[:running], -place, side="left")
@@ -138,9 +156,8 @@ class Transducer:
                 step = self.next[now, column]
             state[:running] = step >> 8
             total[:running] += (step & 255) - 128
-        result = np.empty_like(total)
-        result[order] = total
-        return result
+        back = np.argsort(order)
+        return state[back], total[back]
 
 
 def character_kinds() -> np.ndarray:
@@ -206,6 +223,42 @@ def count_tokens(texts: list[str], transducer: Transducer, kinds: np.ndarray) ->
     return total
 
 
+def pieces(text: str, special: list[str], most: int = PIECE) -> Iterator[str]:
+    """A text in pieces of ``most`` characters or a little more, cut where white space starts, as words are there too."""
+    begin = 0
+    while len(text) - begin > most and not any(" " in token for token in special):
+        end = text.find(" ", begin + most)
+        while end > 0 and text[end - 1].isspace():
+            end = text.find(" ", end + 1)
+        if end < 0:
+            break
+        yield text[begin:end]
+        begin = end
+    yield text[begin:]
+
+
+def count_all(texts: Iterable[str | None], transducer: Transducer, kinds: np.ndarray) -> np.ndarray:
+    """The tokens of each text, NULL as an empty one, counted in groups of about ``PIECE`` characters."""
+    total, group, size = [], [], 0
+
+    def count_group() -> None:
+        for (row, _), n in zip(group, count_tokens([piece for _, piece in group], transducer, kinds), strict=True):
+            total[row] += int(n)
+        group.clear()
+
+    for row, text in enumerate(texts):
+        total.append(0)
+        for piece in pieces(text if isinstance(text, str) else "", transducer.vocabulary.special):
+            if group and size + len(piece) > PIECE:
+                count_group()
+                size = 0
+            group.append((row, piece))
+            size += len(piece)
+    if group:
+        count_group()
+    return np.array(total, dtype=np.int64)
+
+
 def token_count(text: Column | str, vocabulary: str) -> Column:
     """The number of BPE tokens of a text; ``vocabulary`` is the content of a byte-level tokenizer file (JSON)."""
 
@@ -213,14 +266,7 @@ def token_count(text: Column | str, vocabulary: str) -> Column:
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         transducer, kinds = Transducer(Vocabulary(vocabulary)), character_kinds()
         for texts in batches:
-            texts = [t if isinstance(t, str) else "" for t in texts]
-            limits = np.flatnonzero(np.diff(np.cumsum([0, *map(len, texts)]) // PIECE, append=-1))
-            found, begin = [], 0
-            for end in [*(limits[limits > 0]).tolist(), len(texts)]:
-                if end > begin:
-                    found.append(count_tokens(texts[begin:end], transducer, kinds))
-                begin = max(begin, end)
-            yield pd.Series(np.concatenate(found) if found else np.zeros(0, dtype=np.int64))
+            yield pd.Series(count_all(texts, transducer, kinds))
 
     return count(text)
 
