@@ -66,6 +66,23 @@ def test_smote_balances_and_interpolates(spark):
     assert all(between(r["features"]) for r in out.filter("synthetic").collect())
 
 
+def test_smote_neighbours_are_exact_within_the_window(spark):
+    """A window that covers all rows finds the true nearest ones, also when each block holds a few rows only."""
+    df = _features(spark, 23, 0, seed=3).select(F.col("reading_id").alias("id"), "features")
+    rows = {r["id"]: r["features"] for r in df.collect()}
+    distance = lambda a, b: sum((x - y) ** 2 for x, y in zip(rows[a], rows[b]))
+    wanted = {a: sorted((b for b in rows if b != a), key=lambda b: (distance(a, b), b))[:4] for a in rows}
+    for per_block in (100, 5):
+        found = smote.nearest_neighbours(df, dim=4, k=4, projections=2, window=22, seed=1, rows_per_block=per_block).collect()
+        assert {r["id"]: [n["cand_id"] for n in r["near"]] for r in found} == wanted
+
+
+def test_smote_puts_keys_in_order_without_their_vectors(spark):
+    plan = smote.oversample(_features(spark, 6, 20))._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not [line for line in windows if "features" in line]
+
+
 def test_model_fit_score_save_load(spark):
     df = _features(spark, 30, 60, seed=1)
     fm = model.fit(df, {"maxIter": 5, "maxDepth": 3})
