@@ -83,6 +83,14 @@ def test_smote_puts_keys_in_order_without_their_vectors(spark):
     assert windows and not [line for line in windows if "features" in line]
 
 
+def test_split_and_folds_at_once_equal_each_alone(spark):
+    df = _labels(spark, 13, 52)
+    both = {r["reading_id"]: (r["split"], r["fold"]) for r in sampling.split_and_folds(df).collect()}
+    splits = {r["reading_id"]: r["split"] for r in sampling.stratified_split(df).collect()}
+    folds = {r["reading_id"]: r["fold"] for r in sampling.stratified_folds(df).collect()}
+    assert both == {i: (splits[i], folds[i]) for i in splits}
+
+
 def test_model_fit_score_save_load(spark):
     df = _features(spark, 30, 60, seed=1)
     fm = model.fit(df, {"maxIter": 5, "maxDepth": 3})
