@@ -37,3 +37,11 @@ def test_ingest_is_rerun_safe(spark):
     reasons = {r["reading_id"]: r["reason"] for r in spark.read.parquet(bad).collect()}
     assert reasons == {2: "missing_device", 3: "missing_time", 4: "missing_sensor", 5: "nan_sensor"}
     assert second.filter("reading_id = 6").first()["f_device"] == "B "
+
+
+def test_landing_bounds_the_rows_of_a_task(spark):
+    """The eight rows, one of them a copy, are dealt to tasks of about two rows, whatever the session's settings."""
+    raw = _raw(spark, [(7, "C", "0", 1, datetime(2026, 12, 2), 1.0, 2.0, 3.0, 4.0, "0", "n", datetime(2026, 12, 2))])
+    once = readings._once(raw, rows_per_task=2)
+    assert once.rdd.getNumPartitions() == 4
+    assert sorted(r["reading_id"] for r in once.collect()) == [1, 2, 3, 4, 5, 6, 7]
