@@ -35,6 +35,11 @@ def test_training_reports_and_saves(spark, trained):
     assert saved.count() == 29 and saved.agg(F.sum("importance")).first()[0] == pytest.approx(1.0)
 
 
+def test_labelled_features_read_the_readings_once(spark, sf):
+    """Features come from the stored slice, not from the table again."""
+    assert not [f for f in training.labelled_features_frame(spark, sf).inputFiles() if "readings.parquet" in f]
+
+
 def test_scores_and_latest_risk(spark, sf, trained, no_training):
     scored = monitoring.score_readings(spark, sf, model_dir=trained["model_dir"]).toPandas()
     day = valid_slice(spark, sf, days=1.0)
