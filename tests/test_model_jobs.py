@@ -40,6 +40,11 @@ def test_labelled_features_read_the_readings_once(spark, sf):
     assert not [f for f in training.labelled_features_frame(spark, sf).inputFiles() if "readings.parquet" in f]
 
 
+def test_tick_summaries_read_the_readings_once(spark, sf, trained):
+    summaries = monitoring.monitor_windows(spark, sf, model_dir=trained["model_dir"])
+    assert not [f for f in summaries.inputFiles() if "readings.parquet" in f]
+
+
 def test_scores_and_latest_risk(spark, sf, trained, no_training):
     scored = monitoring.score_readings(spark, sf, model_dir=trained["model_dir"]).toPandas()
     day = valid_slice(spark, sf, days=1.0)
