@@ -40,6 +40,14 @@ def test_labelled_features_read_the_readings_once(spark, sf):
     assert not [f for f in training.labelled_features_frame(spark, sf).inputFiles() if "readings.parquet" in f]
 
 
+def test_synthetic_faults_are_drawn_once(spark):
+    """A fit reads its rows more than once; it finds the synthetic ones stored, with no search for neighbours left to do."""
+    rows = [(i, [float(i), float(i % 7)], int(i % 4 == 0)) for i in range(40)]
+    train = training._oversampled(spark.createDataFrame(rows, "reading_id long, features array<double>, is_fault int"), seed=1)
+    assert {r["is_fault"]: r["count"] for r in train.groupBy("is_fault").count().collect()} == {0: 30, 1: 30}
+    assert "InArrow" not in train._jdf.queryExecution().toString()
+
+
 def test_tick_summaries_read_the_readings_once(spark, sf, trained):
     summaries = monitoring.monitor_windows(spark, sf, model_dir=trained["model_dir"])
     assert not [f for f in summaries.inputFiles() if "readings.parquet" in f]
