@@ -2,7 +2,7 @@
 
 import time
 
-from faultscope.session import stored
+from faultscope.session import path_exists, stored, stored_meanwhile
 
 
 def _shuffle_files(spark) -> set[str]:
@@ -18,3 +18,10 @@ def test_stored_leaves_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not _shuffle_files(spark) - before
     assert table.count() == 1000
+
+
+def test_stored_meanwhile_removes_its_table(spark):
+    with stored_meanwhile(spark.range(10)) as table:
+        folder = table.inputFiles()[0].rsplit("/", 1)[0]
+        assert table.count() == 10 and path_exists(spark, folder)
+    assert not path_exists(spark, folder)
