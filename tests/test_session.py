@@ -2,7 +2,10 @@
 
 import time
 
+from pyspark.sql import functions as F
+
 from faultscope.session import path_exists, stored, stored_meanwhile
+from faultscope.sources.sinks import write_monitor_log
 
 
 def _shuffle_files(spark) -> set[str]:
@@ -25,3 +28,13 @@ def test_stored_meanwhile_removes_its_table(spark):
         folder = table.inputFiles()[0].rsplit("/", 1)[0]
         assert table.count() == 10 and path_exists(spark, folder)
     assert not path_exists(spark, folder)
+
+
+def test_a_monitor_log_leaves_no_shuffle_files(spark, tmp_path):
+    before = _shuffle_files(spark)
+    summary = spark.range(1000).repartition(3, "id").withColumn("tick_time", F.lit("2027-01-01").cast("timestamp_ntz"))
+    write_monitor_log(summary, str(tmp_path / "log"))
+    deadline = time.time() + 20
+    while _shuffle_files(spark) - before and time.time() < deadline:  # Spark removes them in the background
+        time.sleep(0.2)
+    assert not _shuffle_files(spark) - before
