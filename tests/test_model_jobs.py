@@ -6,11 +6,13 @@ import tempfile
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from faultscope.operators import model
 from faultscope.plans import monitoring, reports, training
 from faultscope.plans.common import AS_OF, valid_slice
+from faultscope.session import SHUFFLE_CLEANUP
 from faultscope.sources.tables import read_alert_state
 
 
@@ -149,6 +151,17 @@ def test_catching_up_continues_from_saved_state(spark, sf, trained, no_training)
     assert run("parts") == [] and run("again", state=output("whole", "alert_state")) == []
 
 
+def test_catching_up_frees_its_shuffle_files(spark, sf, trained, no_training, monkeypatch):
+    written, write = {}, DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        written[os.path.basename(path)] = spark.conf.get(SHUFFLE_CLEANUP, "false")
+        return write(writer, path, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    monitoring.catch_up_monitoring(spark, sf, model_dir=trained["model_dir"])
+    assert (written["monitor_log"], written["alerts"]) == ("true", "true")
+
+
 def test_backtest_scores_each_week_with_the_week_before(spark, sf):
     small = {"maxIter": 3, "maxDepth": 3}
     found = training.backtest_fault_model(spark, sf, weeks=3, params=small).orderBy("week_start").collect()
