@@ -6,6 +6,7 @@ import tempfile
 from datetime import timedelta
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -112,6 +113,14 @@ def test_the_model_depends_on_the_rows_alone(spark):
     assert scores[0] == scores[1]
 
 
+def test_vectors_give_the_model_of_arrays(spark):
+    rows = [(i, [float((i * k) % 17) for k in range(1, 5)], int(i % 7 < 3)) for i in range(100)]
+    data = model.placed(spark.createDataFrame(rows, "reading_id long, features array<double>, is_fault int"))
+    scores = [model.fit(part, {"maxIter": 2, "maxDepth": 3}, in_place=True).probability(part).orderBy("reading_id").toPandas().fault_probability.tolist()
+              for part in (data, data.withColumn("features", array_to_vector("features")))]
+    assert scores[0] == scores[1]
+
+
 def _fold(summaries, saved, cooldown=3600, escalation=1.2):
     """Alerts of (device, tick, peak) rows in tick order, from a saved state on."""
     state, alerts = dict(saved), []
