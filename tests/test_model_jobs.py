@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from faultscope.operators import model
 from faultscope.plans import monitoring, reports, training
 from faultscope.plans.common import AS_OF, valid_slice
-from faultscope.session import SHUFFLE_CLEANUP
+from faultscope.session import SHUFFLE_CLEANUP, ensure_checkpoint_dir, folder_names
 from faultscope.sources.tables import read_alert_state
 
 
@@ -38,6 +38,15 @@ def test_training_reports_and_saves(spark, trained):
     assert saved.count() == 29 and saved.agg(F.sum("importance")).first()[0] == pytest.approx(1.0)
 
 
+def test_training_leaves_no_tables_of_features(spark, sf):
+    """Of what training stores, only the slice of readings stays, which features are computed from."""
+    runs = os.path.join(ensure_checkpoint_dir(spark), "runs")
+    before = set(folder_names(spark, runs))
+    training.train_model(spark, sf, params={"maxIter": 1, "maxDepth": 2}, folds=2)
+    left = [name for name in folder_names(spark, runs) if name not in before and name.startswith("stored")]
+    assert not [name for name in left if "features" in spark.read.parquet(os.path.join(runs, name)).columns]
+
+
 def test_labelled_features_read_the_readings_once(spark, sf):
     """Features come from the stored slice, not from the table again."""
     assert not [f for f in training.labelled_features_frame(spark, sf).inputFiles() if "readings.parquet" in f]
