@@ -47,6 +47,15 @@ def test_training_leaves_no_tables_of_features(spark, sf):
     assert not [name for name in left if "features" in spark.read.parquet(os.path.join(runs, name)).columns]
 
 
+def test_oversampling_ends_before_the_fits(spark, sf, monkeypatch):
+    begun = []
+    for name in ("_oversampled", "cross_validate"):
+        step = getattr(training, name)
+        monkeypatch.setattr(training, name, lambda *args, step=step, name=name: begun.append(name) or step(*args))
+    training.train_model(spark, sf, params={"maxIter": 1, "maxDepth": 2}, folds=2)
+    assert begun == ["_oversampled", "cross_validate"]
+
+
 def test_labelled_features_read_the_readings_once(spark, sf):
     """Features come from the stored slice, not from the table again."""
     assert not [f for f in training.labelled_features_frame(spark, sf).inputFiles() if "readings.parquet" in f]
